@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a side only after its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check is a bounded job (``limit(max_rows + 1).count()``) that stops
+    reading once the bound is passed, so it costs little even on a large side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
