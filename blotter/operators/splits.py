@@ -20,15 +20,21 @@ SPLIT_SALT = "split"
 SPLITS = ["train", "val", "test"]
 
 
+def _instant(value: str | datetime):
+    """A timestamp literal read as wall-clock time in the session zone."""
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, datetime) else str(value)
+    return F.to_timestamp(F.lit(text))
+
+
 def time_range_filter(
-    df: DataFrame, lo: datetime | None = None, hi: datetime | None = None, ts: str = "date_ts"
+    df: DataFrame, lo: str | datetime | None = None, hi: str | datetime | None = None, ts: str = "date_ts"
 ) -> DataFrame:
     """Rows with ``lo < ts <= hi``; a missing end is unbounded."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (F.col(ts) > F.lit(lo))
+        cond = cond & (F.col(ts) > _instant(lo))
     if hi is not None:
-        cond = cond & (F.col(ts) <= F.lit(hi))
+        cond = cond & (F.col(ts) <= _instant(hi))
     return df.filter(cond)
 
 
