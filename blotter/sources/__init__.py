@@ -3,6 +3,7 @@
 from blotter.sources.files import normalize_columns, read_first_available, require_columns
 from blotter.sources.sinks import (
     append_audit_rows,
+    clear_partitions,
     read_stored_incidents,
     write_partitioned,
     write_report_csv,
@@ -12,6 +13,7 @@ from blotter.sources.tables import read_table, table_path
 
 __all__ = [
     "append_audit_rows",
+    "clear_partitions",
     "normalize_columns",
     "read_first_available",
     "read_stored_incidents",

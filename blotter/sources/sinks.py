@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,47 @@ def write_partitioned(
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def clear_partitions(
+    spark: SparkSession,
+    path: str,
+    declared: T.StructType,
+    partition_by: Sequence[str],
+    specs: Sequence[dict],
+) -> None:
+    """Empty the listed partitions of a Parquet dataset.
+
+    A dynamic partition overwrite only replaces partitions that receive
+    rows, so a partition whose every row was deleted or moved elsewhere
+    would keep stale rows. Each such partition is overwritten with no rows
+    through a static ``INSERT OVERWRITE ... PARTITION`` on an external table
+    over ``path``; dropping that table afterwards leaves the files alone.
+    """
+    if not specs:
+        return
+    name = f"blotter_store_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in declared.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION {_sql_literal(path)}")
+    try:
+        nothing = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in declared.fields
+            if f.name not in partition_by
+        )
+        for spec in specs:
+            target = ", ".join(f"`{c}` = {_sql_literal(spec[c])}" for c in partition_by)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({target}) SELECT {nothing} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def read_stored_incidents(spark: SparkSession, path: str, declared: T.StructType = schema.STORED_CLEAN) -> DataFrame:
     """Read the stored clean dataset back with its declared schema.
 
@@ -50,7 +92,14 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     Only for reports whose size is bounded by groups (years, categories,
     models), never for row-level tables.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_snapshot_csv(df: DataFrame, path: str, order_by: Sequence[str], n: int) -> DataFrame:
@@ -66,6 +115,8 @@ def write_snapshot_csv(df: DataFrame, path: str, order_by: Sequence[str], n: int
         .write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)
