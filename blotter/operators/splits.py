@@ -6,6 +6,7 @@ salt, so reruns, recomputed tasks and repartitioning give the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -105,8 +106,8 @@ def temporal_split(
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None or lo == hi:
         return df.withColumn(out, random_split_label(key, seed))
-    cut1 = lo + round(cuts[0] * (hi - lo))
-    cut2 = lo + round(cuts[1] * (hi - lo))
+    cut1 = lo + math.floor(cuts[0] * (hi - lo) + 0.5)
+    cut2 = lo + math.floor(cuts[1] * (hi - lo) + 0.5)
     by_time = (
         F.when(micros <= F.lit(cut1), F.lit("train"))
         .when(micros <= F.lit(cut2), F.lit("val"))
