@@ -145,8 +145,23 @@ def arrest_rate_by_year_category(spark: SparkSession, tables_dir: str) -> DataFr
     return mean_label_by(read_stored_incidents(spark, store_clean(spark, tables_dir)), "year", "primary_type")
 
 
+TOMBSTONE_SCHEMA = "id string, updated_on timestamp"
+
+
+def ensure_store(spark: SparkSession, store_path: str) -> None:
+    """Create an empty stored dataset at ``store_path`` unless one is readable there."""
+    try:
+        read_stored_incidents(spark, store_path).limit(1).collect()
+    except Exception:  # nothing stored yet
+        spark.createDataFrame([], schema.STORED_CLEAN).write.mode("append").parquet(store_path)
+
+
 def apply_updates(
-    spark: SparkSession, store_path: str, updates: DataFrame, audit_table: str | None = None
+    spark: SparkSession,
+    store_path: str,
+    updates: DataFrame,
+    audit_table: str | None = None,
+    tombstones: str | None = None,
 ) -> dict:
     """Merge a batch of corrections into the stored dataset, rewriting only affected partitions.
 
@@ -160,14 +175,31 @@ def apply_updates(
        back with dynamic partition overwrite.
     4. Affected partitions left with no rows (their ids all deleted or
        moved) are emptied; their list is bounded by the affected partitions.
+
+    With ``tombstones``, winning deletes are also recorded there and earlier
+    deletes of the batch's ids compete again, so batches applied in any
+    order, or applied twice, give the same table.
     Returns the counts of inserted, updated and deleted ids and records them
     in the audit table.
     """
     stored = read_stored_incidents(spark, store_path)
     ids = updates.select(F.col("id").cast("string").alias("id")).distinct()
+    if tombstones is not None:
+        try:
+            earlier = spark.read.schema(TOMBSTONE_SCHEMA).parquet(tombstones).join(ids, "id", "left_semi")
+            updates = updates.select("id", "updated_on", "op", *schema.REQUIRED_INCIDENT_COLUMNS[1:]).unionByName(
+                earlier.select(
+                    F.col("id").cast("long").alias("id"), "updated_on", F.lit("delete").alias("op"),
+                    *[F.lit(None).cast("string").alias(c) for c in schema.REQUIRED_INCIDENT_COLUMNS[1:]],
+                )
+            )
+        except Exception:  # no deletes recorded yet
+            pass
     touched = stored.join(ids, "id", "left_semi")
     resolved = resolve_updates(touched.select(*MERGED_COLUMNS), updates).checkpoint()
     counts = merge_counts(resolved).first().asDict()
+    if tombstones is not None:
+        resolved.filter(F.col("_delete")).select("id", "updated_on").write.mode("append").parquet(tombstones)
 
     winners = resolved.filter(~F.col("_delete")).select(*MERGED_COLUMNS)
     parts = (

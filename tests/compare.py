@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections.abc import Sequence
@@ -36,6 +37,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         return None if pd.isna(value) else value.tz_localize(None) if value.tzinfo else value
     if hasattr(value, "item"):
