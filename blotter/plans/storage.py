@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schema
@@ -71,30 +71,29 @@ def ingest_clean_store(
     audit_table: str | None = None,
     fmt: str = "parquet",
     snapshot_rows: int = SNAPSHOT_ROWS,
+    log: StageLog | None = None,
 ) -> DataFrame:
     """Read the first readable source, validate, clean, store and snapshot; log every stage.
 
-    Row counts for the audit come from ``DataFrame.observe`` on the jobs
-    that write, so counting costs no extra pass. A failing stage appends a
-    ``failed`` row before the error propagates.
+    Row counts for the audit are counts of the source and of the stored
+    dataset; on Parquet both are answered from file footers. A failing
+    stage appends a ``failed`` row before the error propagates.
     """
-    log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
+    log = log or StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
     step = "ingestion"
     try:
         raw, used = read_first_available(spark, sources, fmt, schema.INCIDENTS)
         raw = require_columns(normalize_columns(raw))
-        seen = Observation("ingested")
-        stored = Observation("stored")
-        cleaned = clean_incidents(raw.observe(seen, F.count(F.lit(1)).alias("rows")))
         step = "storage"
-        write_partitioned(cleaned.observe(stored, F.count(F.lit(1)).alias("rows")), store_path)
-        log.add("ingestion", "success", used, seen.get["rows"])
-        log.add("storage", "success", store_path, stored.get["rows"])
+        write_partitioned(clean_incidents(raw), store_path)
         result = read_stored_incidents(spark, store_path)
+        stored_rows = result.count()
+        log.add("ingestion", "success", used, raw.count())
+        log.add("storage", "success", store_path, stored_rows)
         if snapshot_path:
             step = "snapshot"
             write_snapshot_csv(result, snapshot_path, ["id"], snapshot_rows)
-            log.add("snapshot", "success", snapshot_path, min(stored.get["rows"], snapshot_rows))
+            log.add("snapshot", "success", snapshot_path, min(stored_rows, snapshot_rows))
         return result
     except Exception as exc:
         log.add(step, "failed", ",".join(sources), None, str(exc)[:800])
