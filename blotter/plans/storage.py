@@ -24,6 +24,7 @@ from blotter.plans.inputs import PARSED_TIME_SQL, clean, store_clean, with_clean
 from blotter.sources import (
     append_audit_rows,
     clear_partitions,
+    conform,
     normalize_columns,
     read_first_available,
     read_stored_incidents,
@@ -75,6 +76,12 @@ def ingest_clean_store(
 ) -> DataFrame:
     """Read the first readable source, validate, clean, store and snapshot; log every stage.
 
+    The source's own column names are normalised (trimmed, lower-cased,
+    collisions rejected) and checked for the required columns before the
+    declared incident schema is applied, so a missing column fails with
+    its name instead of silently reading as nulls. CSV sources are read
+    as text with a header, never with type inference.
+
     Row counts for the audit are counts of the source and of the stored
     dataset; on Parquet both are answered from file footers. A failing
     stage appends a ``failed`` row before the error propagates.
@@ -82,8 +89,9 @@ def ingest_clean_store(
     log = log or StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
     step = "ingestion"
     try:
-        raw, used = read_first_available(spark, sources, fmt, schema.INCIDENTS)
-        raw = require_columns(normalize_columns(raw))
+        options = {"header": "true"} if fmt == "csv" else None
+        raw, used = read_first_available(spark, sources, fmt, options=options)
+        raw = conform(require_columns(normalize_columns(raw)), schema.INCIDENTS)
         step = "storage"
         write_partitioned(clean_incidents(raw), store_path)
         result = read_stored_incidents(spark, store_path)

@@ -1,6 +1,6 @@
 """Reading tables and writing datasets, reports, snapshots and audit rows."""
 
-from blotter.sources.files import normalize_columns, read_first_available, require_columns
+from blotter.sources.files import conform, normalize_columns, read_first_available, require_columns
 from blotter.sources.sinks import (
     append_audit_rows,
     clear_partitions,
@@ -13,6 +13,7 @@ from blotter.sources.tables import read_table, table_path
 
 __all__ = [
     "append_audit_rows",
+    "conform",
     "clear_partitions",
     "normalize_columns",
     "read_first_available",

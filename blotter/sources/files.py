@@ -55,3 +55,21 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_INCIDENT_C
     if missing:
         raise ValueError(f"missing required columns: {missing}")
     return df
+
+
+def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Give ``df`` the declared columns and types; absent optional columns become typed nulls.
+
+    Values that do not convert become null (``try_cast``) instead of failing
+    the job under ANSI mode. Columns outside the declaration pass through
+    after the declared ones.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    typed = [
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in declared.fields
+    ]
+    extra = [F.col(c) for c in df.columns if c not in {f.name for f in declared.fields}]
+    return df.select(*typed, *extra)
