@@ -17,16 +17,27 @@ INCIDENT_TIME_FORMATS: list[tuple[str, str]] = [
 ]
 
 
+# ISO layouts that Spark's own string-to-timestamp cast reads exactly as the pattern would.
+_CASTABLE = {"yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss"}
+
+
 def parse_timestamp(text: Column | str, formats: Sequence[tuple[str, str]] = INCIDENT_TIME_FORMATS) -> Column:
     """Parse text as wall-clock time in the session zone; null when no layout fits.
 
     Each layout is tried only when the whole text has its exact shape, so
     partial matches and lenient fractions are rejected, and impossible dates
     (``2024-02-30``) come back null instead of raising under ANSI mode.
+    ISO layouts go through the cast from string to timestamp, which is far
+    cheaper per row than a pattern-based parse; once the shape is checked the
+    two agree.
     """
     col = F.col(text) if isinstance(text, str) else text
     attempts = [
-        F.when(col.rlike(shape), F.try_to_timestamp(col, F.lit(pattern))) for shape, pattern in formats
+        F.when(
+            col.rlike(shape),
+            col.try_cast("timestamp") if pattern in _CASTABLE else F.try_to_timestamp(col, F.lit(pattern)),
+        )
+        for shape, pattern in formats
     ]
     return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
 
