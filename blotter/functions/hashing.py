@@ -28,6 +28,18 @@ def uniform(key: Column | str, seed: int, salt: str) -> Column:
     return F.conv(digits, 16, 10).cast("double") / F.lit(_SCALE)
 
 
+def fast_uniform(key: Column | str, seed: int, salt: str) -> Column:
+    """A draw in [0, 1) from the 64-bit xxHash of (seed, salt, key).
+
+    About twice as cheap per row as ``uniform``, for draws on hot aggregation
+    paths; other engines cannot reproduce it, so use ``uniform`` where a
+    draw must be recomputed outside Spark.
+    """
+    col = F.col(key) if isinstance(key, str) else key
+    bits = F.xxhash64(F.lit(seed), F.lit(salt), col).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))
+
+
 def uniform_sql(key_sql: str, seed: int, salt: str) -> str:
     """The same draw as DuckDB SQL text, for reference queries."""
     return (

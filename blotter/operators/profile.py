@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import uniform
+from blotter.functions import fast_uniform
 
 WEAK_SCALING_SALT = "weak-scaling"
 
@@ -29,7 +29,7 @@ def sampled_mean_label_by(
     label: str = "arrest_label",
 ) -> DataFrame:
     """Mean label and sample size per period over a seeded, key-hashed row sample."""
-    sampled = df.filter(uniform(key, seed, WEAK_SCALING_SALT) < F.lit(fraction))
+    sampled = df.filter(fast_uniform(key, seed, WEAK_SCALING_SALT) < F.lit(fraction))
     return sampled.groupBy(period).agg(
         F.avg(label).alias(f"avg_{label}"), F.count(F.lit(1)).alias("sampled_rows")
     )

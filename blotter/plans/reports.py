@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.config import fresh_work_path
-from blotter.functions.hashing import uniform_sql
 from blotter.operators import profile, quality, splits, trends
-from blotter.operators.profile import WEAK_SCALING_SALT
 from blotter.plans.inputs import PARSED_INCIDENTS_SQL, clean, crime_families, parsed_incidents, with_clean, with_parsed
 from blotter.sources import write_report_csv
 
@@ -268,12 +266,6 @@ COUNT_BY_YEAR_CATEGORY_SQL = with_clean(
     "SELECT year, primary_type, count(*) AS count FROM clean GROUP BY year, primary_type"
 )
 
-SAMPLED_ARREST_RATE_BY_YEAR_SQL = with_clean(f"""
-SELECT year, avg(arrest_label) AS avg_arrest_label, count(*) AS sampled_rows
-FROM clean WHERE {uniform_sql('id', 42, WEAK_SCALING_SALT)} < 0.25
-GROUP BY year
-""")
-
 TIME_BOUNDS_SQL = with_clean("SELECT min(date_ts) AS min_d, max(date_ts) AS max_d FROM clean")
 
 DISTINCT_COUNTS_SQL = with_clean("""

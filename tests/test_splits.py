@@ -93,3 +93,19 @@ def test_time_range_is_half_open(spark):
     lo, hi = "2024-01-01 00:00:00", "2024-01-02 00:00:00"
     assert [r["id"] for r in splits.time_range_filter(df, lo, hi).collect()] == ["1"]
     assert splits.time_range_filter(df, None, None).count() == 3
+
+
+def test_weak_scaling_sample_meets_its_error_bounds(spark, small):
+    from blotter.plans.inputs import clean
+    from blotter.plans.reports import sampled_arrest_rate_by_year
+
+    full = {r["year"]: r for r in clean(spark, small).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("arrest_label").alias("p")).collect()}
+    first = {r["year"]: r for r in sampled_arrest_rate_by_year(spark, small).collect()}
+    again = {r["year"]: r for r in sampled_arrest_rate_by_year(spark, small).collect()}
+    assert first == again
+    f = 0.25
+    for year, r in first.items():
+        n, p = full[year]["n"], full[year]["p"]
+        assert abs(r["sampled_rows"] - f * n) <= 5 * (f * (1 - f) * n) ** 0.5
+        assert abs(r["avg_arrest_label"] - p) <= 5 * (p * (1 - p) / r["sampled_rows"]) ** 0.5 + 0.001
