@@ -32,12 +32,15 @@ def parse_timestamp(text: Column | str, formats: Sequence[tuple[str, str]] = INC
     two agree.
     """
     col = F.col(text) if isinstance(text, str) else text
-    attempts = [
-        F.when(
-            col.rlike(shape),
-            col.try_cast("timestamp") if pattern in _CASTABLE else F.try_to_timestamp(col, F.lit(pattern)),
-        )
+    castable = [shape for shape, pattern in formats if pattern in _CASTABLE]
+    attempts = []
+    if castable:
+        any_iso = "|".join(f"(?:{shape})" for shape in castable)
+        attempts.append(F.when(col.rlike(any_iso), col.try_cast("timestamp")))
+    attempts += [
+        F.when(col.rlike(shape), F.try_to_timestamp(col, F.lit(pattern)))
         for shape, pattern in formats
+        if pattern not in _CASTABLE
     ]
     return F.coalesce(*attempts) if len(attempts) > 1 else attempts[0]
 

@@ -104,10 +104,16 @@ TREND_COLUMNS = [
 ]
 
 
+def trend_order() -> list:
+    """The report order: year descending, then rank."""
+    return [F.col("year").desc(), F.col("rank_in_year").asc()]
+
+
+
 def trend_report(df: DataFrame, families: DataFrame, strict_change: bool = False) -> DataFrame:
     """Per (year, category): count, rates, share of year, change and rank, with the family.
 
-    Sorted by year descending then rank.
+    Unsorted; ``trend_order()`` (year descending, then rank) is the report order.
     """
     stats = category_stats(df, families)
     report = (
@@ -115,7 +121,7 @@ def trend_report(df: DataFrame, families: DataFrame, strict_change: bool = False
         .transform(lambda s: period_over_period(s, strict=strict_change))
         .transform(rank_in_period)
     )
-    return report.select(*TREND_COLUMNS).orderBy(F.col("year").desc(), F.col("rank_in_year").asc())
+    return report.select(*TREND_COLUMNS)
 
 
 def family_trend(df: DataFrame, families: DataFrame) -> DataFrame:

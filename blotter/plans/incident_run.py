@@ -36,16 +36,17 @@ def run_incident_job(
     log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"), run_id)
     sources = list(sources or [table_path(tables_dir, "incidents")])
 
+    # Later stages re-read the stored Parquet dataset, each pruned to the columns it needs.
     stored = ingest_clean_store(
         spark, sources, f"{root}/incidents", snapshot_path=f"{root}/snapshot", log=log
-    ).select(*schema.CLEAN_COLUMNS).cache()
+    ).select(*schema.CLEAN_COLUMNS)
     step = "reports"
     try:
         families = read_table(spark, tables_dir, "crime_families")
         quality_report = quality.quality_report(stored, period_col="year")
         write_report_csv(quality_report, f"{root}/reports/quality")
         trend = trends.trend_report(stored, families)
-        write_report_csv(trend, f"{root}/reports/trend")
+        write_report_csv(trend, f"{root}/reports/trend", trends.trend_order())
         log.add(step, "success", f"{root}/reports", None, "quality and trend reports written")
 
         step = "ml_scaling"
@@ -64,7 +65,6 @@ def run_incident_job(
         raise
     finally:
         log.flush()
-        stored.unpersist()
     return log.run_id
 
 

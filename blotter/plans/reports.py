@@ -77,8 +77,8 @@ UNION ALL SELECT 'clean', 'ALL', {_QUALITY_MEASURES_SQL} FROM clean
 def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and category: count, rates, share, change, rank and family; written as one CSV."""
     report = trends.trend_report(clean(spark, tables_dir), crime_families(spark, tables_dir)).checkpoint()
-    write_report_csv(report, fresh_work_path(spark, "trend-report"))
-    return report
+    write_report_csv(report, fresh_work_path(spark, "trend-report"), trends.trend_order())
+    return report.orderBy(*trends.trend_order())
 
 
 def category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

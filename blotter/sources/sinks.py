@@ -86,14 +86,18 @@ def read_stored_incidents(spark: SparkSession, path: str, declared: T.StructType
     return spark.read.schema(declared).parquet(path)
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a small report as one CSV file with a header.
+def write_report_csv(df: DataFrame, path: str, order_by: Sequence | None = None) -> None:
+    """Overwrite a small report as one CSV file with a header, rows in ``order_by`` order.
 
     Only for reports whose size is bounded by groups (years, categories,
-    models), never for row-level tables.
+    models), never for row-level tables: the rows meet in one task, which
+    also sorts them, so no range-partitioning pass is needed.
     """
+    single = df.coalesce(1)
+    if order_by:
+        single = single.sortWithinPartitions(*order_by)
     (
-        df.coalesce(1)
+        single
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -122,3 +122,18 @@ def test_failed_ingest_still_writes_its_audit_row(spark, scratch):
         ingest_clean_store(spark, [bad], os.path.join(scratch, "store"), audit_table=audit, fmt="parquet")
     rows = spark.read.schema(schema.RUN_AUDIT).parquet(audit).collect()
     assert [(r["step"], r["status"]) for r in rows] == [("ingestion", "failed")]
+
+
+def test_report_csv_is_one_sorted_file(spark, scratch):
+    from blotter.operators.trends import trend_order
+    from blotter.sources import write_report_csv
+
+    rows = [(2024, "A", 2), (2025, "B", 1), (2024, "C", 1), (2025, "A ", 2)]
+    df = spark.createDataFrame(rows, "year int, primary_type string, rank_in_year int").repartition(3)
+    path = os.path.join(scratch, "report")
+    write_report_csv(df, path, trend_order())
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(path, files[0])) as fh:
+        lines = fh.read().splitlines()
+    assert lines == ["year,primary_type,rank_in_year", "2025,B,1", "2025,A ,2", "2024,C,1", "2024,A,2"]
