@@ -43,7 +43,11 @@ def test_filters_on_partition_columns_prune_folders(spark, scratch):
     path = os.path.join(scratch, "store")
     write_partitioned(_stored_rows(spark, rows), path)
     pruned = read_stored_incidents(spark, path).filter((F.col("year") == 2025) & (F.col("primary_type") == "BATTERY"))
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = pruned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "= 2025)" in partition_filters and "= BATTERY)" in partition_filters
     assert [r["id"] for r in pruned.collect()] == ["0"]
