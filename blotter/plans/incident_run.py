@@ -38,7 +38,8 @@ def run_incident_job(
 
     # Later stages re-read the stored Parquet dataset, each pruned to the columns it needs.
     stored = ingest_clean_store(
-        spark, sources, f"{root}/incidents", snapshot_path=f"{root}/snapshot", log=log
+        spark, sources, f"{root}/incidents", snapshot_path=f"{root}/snapshot", log=log,
+        quarantine_path=f"{root}/quarantine",
     ).select(*schema.CLEAN_COLUMNS)
     step = "reports"
     try:

@@ -18,9 +18,11 @@ from blotter.plans.inputs import (
     crime_families,
     parsed_incidents,
     raw_incidents,
+    store_clean,
     with_clean,
     with_parsed,
 )
+from blotter.sources.sinks import read_rejects, write_rejects
 
 # Default window of the time-range job: the first half of 2025 (session zone).
 RANGE_LO = "2025-01-01 00:00:00"
@@ -50,13 +52,12 @@ def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row cleaning leaves out, with its reason; written to a quarantine table."""
-    rejects = cleaning.incident_rejects(raw_incidents(spark, tables_dir))
-    quarantine = fresh_work_path(spark, "incidents-quarantine")
-    rejects.write.mode("overwrite").partitionBy("reason").parquet(quarantine)
-    return spark.read.schema(
-        "id bigint, updated_on timestamp, date string, reason string"
-    ).parquet(quarantine).select("id", "updated_on", "date", "reason")
+    """Every raw row cleaning leaves out, with its reason, quarantined beside the clean dataset."""
+    root = fresh_work_path(spark, "incidents")
+    store_clean(spark, tables_dir, f"{root}/clean")
+    quarantine = f"{root}/quarantine"
+    write_rejects(cleaning.incident_rejects(raw_incidents(spark, tables_dir)), quarantine)
+    return read_rejects(spark, quarantine)
 
 
 def enrich_category(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,11 +64,13 @@ def trainability_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Night and weekend indicators from the persisted time-feature step (saved, then reloaded)."""
-    path = fresh_work_path(spark, "time-features-model")
-    PipelineModel(stages=[TimeFeatures()]).write().overwrite().save(path)
-    step = PipelineModel.load(path)
-    return step.transform(clean(spark, tables_dir)).select("id", "hour", "date_ts", "is_night", "is_weekend")
+    """Night and weekend indicators from the time-feature step of a saved, reloaded fitted model."""
+    split_df = split_incidents(spark, tables_dir)
+    fitted = feature_pipeline().fit(split_df.filter(F.col("split") == F.lit("train")))
+    path = fresh_work_path(spark, "feature-model")
+    fitted.write().overwrite().save(path)
+    step = next(s for s in PipelineModel.load(path).stages if isinstance(s, TimeFeatures))
+    return step.transform(split_df).select("id", "hour", "date_ts", "is_night", "is_weekend")
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,3 +408,9 @@ def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     log.add("ml_scaling", "success", path, 4, f"winner={winner}")
     log.flush()
     return report
+
+TIME_FEATURES_SQL = with_clean("""
+SELECT id, hour, date_ts, CASE WHEN hour >= 20 OR hour <= 5 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN dayofweek(date_ts) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM clean
+""")

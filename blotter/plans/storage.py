@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter import schema
 from blotter.config import fresh_work_path, work_path
-from blotter.operators.cleaning import clean_incidents
+from blotter.operators.cleaning import clean_incidents, incident_rejects
 from blotter.operators.merge import MERGED_COLUMNS, merge_counts, resolve_updates
 from blotter.operators.profile import count_by, mean_label_by
 from blotter.plans.inputs import PARSED_TIME_SQL, clean, store_clean, with_clean
@@ -34,6 +34,7 @@ from blotter.sources import (
     write_partitioned,
     write_snapshot_csv,
 )
+from blotter.sources.sinks import write_rejects
 
 CLEAN_OUTPUT = schema.CLEAN_COLUMNS
 SNAPSHOT_ROWS = 500_000
@@ -73,6 +74,7 @@ def ingest_clean_store(
     fmt: str = "parquet",
     snapshot_rows: int = SNAPSHOT_ROWS,
     log: StageLog | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Read the first readable source, validate, clean, store and snapshot; log every stage.
 
@@ -98,6 +100,10 @@ def ingest_clean_store(
         stored_rows = result.count()
         log.add("ingestion", "success", used, raw.count())
         log.add("storage", "success", store_path, stored_rows)
+        if quarantine_path:
+            step = "quarantine"
+            write_rejects(incident_rejects(raw), quarantine_path)
+            log.add("quarantine", "success", quarantine_path, spark.read.parquet(quarantine_path).count())
         if snapshot_path:
             step = "snapshot"
             write_snapshot_csv(result, snapshot_path, ["id"], snapshot_rows)

@@ -76,6 +76,18 @@ def clear_partitions(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+REJECTS_SCHEMA = "id bigint, updated_on timestamp, date string, reason string"
+
+
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Overwrite the quarantine table of rejected raw rows, partitioned by reason."""
+    rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path).select("id", "updated_on", "date", "reason")
+
+
 def read_stored_incidents(spark: SparkSession, path: str, declared: T.StructType = schema.STORED_CLEAN) -> DataFrame:
     """Read the stored clean dataset back with its declared schema.
 
