@@ -95,3 +95,27 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_dimension(spark, tiny):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     dedupe = _plan(incidents)
     assert "partial_max" in dedupe  # map-side partial aggregation before the shuffle
+
+
+def test_overall_quality_has_one_row_on_empty_input(spark, example):
+    empty = clean_incidents(example.filter("false"))
+    rows = quality.quality_report(empty).collect()
+    assert [(r["period"], r["row_count"], r["distinct_ids"], r["min_date"]) for r in rows] == [("ALL", 0, 0, None)]
+
+
+def test_guard_needs_two_categories(spark, example):
+    one_category = clean_incidents(example).withColumn("primary_type", F.lit("THEFT"))
+    many = one_category.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    status = {r["model_status"] for r in splits.trainability_guard(many).collect()}
+    assert status == {"not_trained_tiny_data"}
+
+
+def test_bootstrap_needs_fifty_rows(spark):
+    from blotter.operators.metrics import bootstrap_accuracy_ci
+
+    rows = [(1, "m50", i, 1.0, float(i % 4 != 0)) for i in range(50)] + [
+        (1, "m49", i, 1.0, float(i % 4 != 0)) for i in range(49)
+    ]
+    df = spark.createDataFrame(rows, "run_id long, model_name string, incident_id long, label double, prediction double")
+    got = {r["model_name"]: r for r in bootstrap_accuracy_ci(df).collect()}
+    assert got["m49"]["ci_low"] is None and got["m50"]["ci_low"] is not None
