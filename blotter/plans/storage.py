@@ -169,6 +169,26 @@ def ensure_store(spark: SparkSession, store_path: str) -> None:
         spark.createDataFrame([], schema.STORED_CLEAN).write.mode("append").parquet(store_path)
 
 
+def _rewrite_partitions(spark, store_path, stored, parts, affected, resolved, winners) -> None:
+    """Replace the affected partitions' content with untouched rows plus winners; empty the rest."""
+    prune = F.col("year").isin(sorted({r["year"] for r in affected})) & F.col("primary_type").isin(
+        sorted({r["primary_type"] for r in affected})
+    )
+    kept = (
+        stored.filter(prune)
+        .join(F.broadcast(parts), schema.PARTITION_COLUMNS, "left_semi")
+        .join(resolved.select("id"), "id", "left_anti")
+    )
+    staged_path = fresh_work_path(spark, "merge-staging")
+    write_partitioned(kept.select(*MERGED_COLUMNS).unionByName(winners), staged_path)
+    staged = read_stored_incidents(spark, staged_path)
+    write_partitioned(staged, store_path, mode="overwrite", dynamic=True)
+    emptied = parts.join(staged.select(*schema.PARTITION_COLUMNS).distinct(), schema.PARTITION_COLUMNS, "left_anti")
+    clear_partitions(
+        spark, store_path, schema.STORED_CLEAN, schema.PARTITION_COLUMNS, [r.asDict() for r in emptied.collect()]
+    )
+
+
 def apply_updates(
     spark: SparkSession,
     store_path: str,
@@ -186,6 +206,8 @@ def apply_updates(
        untouched rows plus winners, is staged under the shared folder so the
        store is never read and overwritten by the same job, then written
        back with dynamic partition overwrite.
+       Only the affected partitions' folders are scanned: their (bounded)
+       list becomes partition filters on the read.
     4. Affected partitions left with no rows (their ids all deleted or
        moved) are emptied; their list is bounded by the affected partitions.
 
@@ -221,15 +243,9 @@ def apply_updates(
         .distinct()
         .checkpoint()
     )
-    kept = stored.join(parts, schema.PARTITION_COLUMNS, "left_semi").join(resolved.select("id"), "id", "left_anti")
-    staged_path = fresh_work_path(spark, "merge-staging")
-    write_partitioned(kept.select(*MERGED_COLUMNS).unionByName(winners), staged_path)
-    staged = read_stored_incidents(spark, staged_path)
-    write_partitioned(staged, store_path, mode="overwrite", dynamic=True)
-    emptied = parts.join(staged.select(*schema.PARTITION_COLUMNS).distinct(), schema.PARTITION_COLUMNS, "left_anti")
-    clear_partitions(
-        spark, store_path, schema.STORED_CLEAN, schema.PARTITION_COLUMNS, [r.asDict() for r in emptied.collect()]
-    )
+    affected = parts.collect()  # one row per affected partition: bounded by the store's partition count
+    if affected:
+        _rewrite_partitions(spark, store_path, stored, parts, affected, resolved, winners)
 
     log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
     log.add("merge", "success", store_path, counts["inserted"] + counts["updated"] + counts["deleted"],
