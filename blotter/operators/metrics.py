@@ -277,3 +277,24 @@ __all__ = [
     "test_aucs",
     "weighted_metrics",
 ]
+
+
+def calibration(
+    scored: DataFrame,
+    group: Sequence[str] = GROUP,
+    score: str = "probability",
+    label: str = "label",
+    bins: int = 10,
+) -> DataFrame:
+    """Per group and fixed-width probability bin: rows, mean predicted probability, observed rate.
+
+    Bins are ``[i / bins, (i + 1) / bins)``, with a probability of 1 in the
+    last bin. Fixed-width bins keep this a single grouped aggregation, with
+    no per-model sort or quantile window.
+    """
+    b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(*group, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_probability"),
+        F.avg(label).alias("observed_rate"),
+    )

@@ -173,3 +173,28 @@ def rate_by_hour(df: DataFrame) -> DataFrame:
 def monthly_category_counts(df: DataFrame) -> DataFrame:
     """Count and arrest rate per (year, month, category)."""
     return grouped_rates(df, ["year", "month", "primary_type"], "incident_count", {"arrest_rate": "arrest_label"})
+
+
+def rate_changes(
+    df: DataFrame, item: str = "beat", min_rows: int = 20, period: str = "year", label: str = "arrest_label"
+) -> DataFrame:
+    """Per item and period: arrest rate against the item's previous period with rows.
+
+    Only pairs where both periods have at least ``min_rows`` rows are kept,
+    so small beats do not flood the list with noisy swings. The window runs
+    over per-(item, period) aggregates.
+    """
+    stats = df.groupBy(item, period).agg(F.count(F.lit(1)).alias("incident_count"), F.avg(label).alias("arrest_rate"))
+    w = Window.partitionBy(item).orderBy(period)
+    paired = stats.withColumns(
+        {
+            "prev_year": F.lag(period).over(w),
+            "prev_count": F.lag("incident_count").over(w),
+            "prev_arrest_rate": F.lag("arrest_rate").over(w),
+        }
+    )
+    enough = (F.col("incident_count") >= min_rows) & (F.col("prev_count") >= min_rows)
+    return paired.filter(enough).select(
+        item, period, "incident_count", "arrest_rate", "prev_year", "prev_arrest_rate",
+        (F.col("arrest_rate") - F.col("prev_arrest_rate")).alias("rate_change"),
+    )

@@ -73,6 +73,17 @@ def expected_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, model, split and tenth of the probability range: mean prediction against observed arrests."""
+    return metrics.calibration(predictions(spark, tables_dir))
+
+
+MODEL_CALIBRATION_SQL = """
+SELECT run_id, model_name, split, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bin, count(*) AS rows,
+       avg(probability) AS mean_probability, avg(label) AS observed_rate
+FROM model_predictions GROUP BY ALL
+"""
+
 _AUC_LEVELS_SQL = """
 levels AS (
   SELECT run_id, model_name, split, probability,

@@ -124,6 +124,11 @@ def top_beats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.top_per_period(clean(spark, tables_dir), "beat", k=10)
 
 
+def beat_arrest_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per beat and year, the arrest rate against the beat's previous year (both years 20+ incidents)."""
+    return trends.rate_changes(clean(spark, tables_dir), "beat", min_rows=20)
+
+
 def district_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, share of year and flag rates per (year, district)."""
     return trends.district_rates(clean(spark, tables_dir))
@@ -275,3 +280,14 @@ SELECT count(*) AS rows,
        AS distinct_categories
 FROM clean
 """)
+
+BEAT_ARREST_RATE_CHANGES_SQL = with_clean("""
+SELECT beat, year, incident_count, arrest_rate, prev_year, prev_arrest_rate, arrest_rate - prev_arrest_rate AS rate_change
+FROM (
+  SELECT *, lag(year) OVER w AS prev_year, lag(incident_count) OVER w AS prev_count,
+         lag(arrest_rate) OVER w AS prev_arrest_rate
+  FROM (SELECT beat, year, count(*) AS incident_count, avg(arrest_label) AS arrest_rate FROM clean GROUP BY ALL) AS s
+  WINDOW w AS (PARTITION BY beat ORDER BY year)
+) AS t
+WHERE incident_count >= 20 AND prev_count >= 20
+""")
