@@ -221,21 +221,34 @@ def model_leaderboard(
     reference_model: str = "logistic_regression",
     candidates: Sequence[str] = TUNED_MODELS,
 ) -> DataFrame:
-    """Winner flag, dense AUC rank, gap to the run's best and lift over the reference model."""
+    """Winner flag, dense AUC rank, gap to the run's best and lift over the reference model.
+
+    Every measure is a window over the run's few model rows, all sharing one
+    partitioning, so the AUCs are computed once and no join is needed. The
+    winner follows ``select_best_model``: candidates first, then AUC with
+    null as -1, then the candidate order.
+    """
     w = Window.partitionBy(run)
-    best = select_best_model(aucs, run, auc, candidates).select(run, F.col("best_model_name"))
+    pos = model_position(candidates)
+    winner_order = Window.partitionBy(run).orderBy(
+        F.when(pos.isNull(), F.lit(1)).otherwise(F.lit(0)),
+        F.coalesce(F.col(auc), F.lit(-1.0)).desc(),
+        pos,
+    )
     ranked = rank_models(aucs, run, auc).withColumns(
         {
             "_best_auc": F.max(auc).over(w),
             "_ref_auc": F.max(F.when(F.col("model_name") == F.lit(reference_model), F.col(auc))).over(w),
+            "_first": F.row_number().over(winner_order),
         }
     )
     own = F.col(auc)
-    return ranked.join(best, run, "left").select(
+    winner = (F.col("_first") == 1) & pos.isNotNull()
+    return ranked.select(
         run,
         "model_name",
         auc,
-        F.when(F.col("model_name") == F.col("best_model_name"), F.lit(1)).otherwise(F.lit(0)).alias("best_model"),
+        F.when(winner, F.lit(1)).otherwise(F.lit(0)).alias("best_model"),
         "auc_rank",
         F.when(own.isNotNull(), F.col("_best_auc") - own).alias("auc_gap_vs_best"),
         F.when(own.isNotNull(), own - F.coalesce(F.col("_ref_auc"), F.lit(0.0))).alias("auc_lift_vs_logreg"),
