@@ -59,7 +59,9 @@ def sample_with_floor(
     """A seeded Bernoulli row sample; all rows when fewer than ``floor`` are drawn.
 
     The sample size is a scalar subquery, so the plan stays lazy and the
-    decision is made once per execution.
+    decision is made once per execution. The input is evaluated twice (for
+    the size and for the rows): checkpoint an expensive input first, as the
+    model report does.
     """
     drawn = uniform(key, seed, SAMPLE_SALT) < F.lit(fraction)
     size = df.filter(drawn).select(F.count(F.lit(1))).scalar()
