@@ -119,3 +119,14 @@ def test_bootstrap_needs_fifty_rows(spark):
     df = spark.createDataFrame(rows, "run_id long, model_name string, incident_id long, label double, prediction double")
     got = {r["model_name"]: r for r in bootstrap_accuracy_ci(df).collect()}
     assert got["m49"]["ci_low"] is None and got["m50"]["ci_low"] is not None
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, scratch):
+    from blotter.__main__ import jobs, main
+
+    names = jobs()
+    assert {"trend_report", "model_report", "stream_clean_incidents", "full_incident_run"} <= set(names)
+    assert "run_incident_job" not in names
+    out = os.path.join(scratch, "out")
+    assert main(["job", "time_bounds", "--tables", tiny, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
