@@ -37,11 +37,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the configured shared folder."""
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder + "/" + WORK_SUBDIR + "/checkpoints")
-    return folder

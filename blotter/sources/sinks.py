@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schema
@@ -150,8 +149,3 @@ def append_audit_rows(spark: SparkSession, path: str, rows: Sequence[dict]) -> D
     frame = spark.createDataFrame(records, schema.RUN_AUDIT)
     frame.coalesce(1).write.mode("append").partitionBy("run_id").parquet(path)
     return frame
-
-
-def audit_frame(spark: SparkSession, path: str) -> DataFrame:
-    """Read the run audit table."""
-    return spark.read.schema(schema.RUN_AUDIT).parquet(path).orderBy(F.col("ts"))
