@@ -75,6 +75,7 @@ def ingest_clean_store(
     snapshot_rows: int = SNAPSHOT_ROWS,
     log: StageLog | None = None,
     quarantine_path: str | None = None,
+    fallback: DataFrame | None = None,
 ) -> DataFrame:
     """Read the first readable source, validate, clean, store and snapshot; log every stage.
 
@@ -84,6 +85,10 @@ def ingest_clean_store(
     its name instead of silently reading as nulls. CSV sources are read
     as text with a header, never with type inference.
 
+    When no source is readable the job fails, unless the caller passes
+    ``fallback`` rows to use instead; that stage is then logged with status
+    ``fallback`` and the error text.
+
     Row counts for the audit are counts of the source and of the stored
     dataset; on Parquet both are answered from file footers. A failing
     stage appends a ``failed`` row before the error propagates.
@@ -92,13 +97,19 @@ def ingest_clean_store(
     step = "ingestion"
     try:
         options = {"header": "true"} if fmt == "csv" else None
-        raw, used = read_first_available(spark, sources, fmt, options=options)
+        status, note = "success", ""
+        try:
+            raw, used = read_first_available(spark, sources, fmt, options=options)
+        except FileNotFoundError as missing:
+            if fallback is None:
+                raise
+            raw, used, status, note = fallback, "fallback rows", "fallback", str(missing)[:300]
         raw = conform(require_columns(normalize_columns(raw)), schema.INCIDENTS)
         step = "storage"
         write_partitioned(clean_incidents(raw), store_path)
         result = read_stored_incidents(spark, store_path)
         stored_rows = result.count()
-        log.add("ingestion", "success", used, raw.count())
+        log.add("ingestion", status, used, raw.count(), note)
         log.add("storage", "success", store_path, stored_rows)
         if quarantine_path:
             step = "quarantine"

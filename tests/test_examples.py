@@ -130,3 +130,17 @@ def test_command_line_lists_and_runs_jobs(spark, tiny, scratch):
     out = os.path.join(scratch, "out")
     assert main(["job", "time_bounds", "--tables", tiny, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_fallback_rows_only_on_request(spark, scratch):
+    missing = [os.path.join(scratch, "nowhere")]
+    with pytest.raises(FileNotFoundError):
+        ingest_clean_store(spark, missing, os.path.join(scratch, "s1"), audit_table=os.path.join(scratch, "a1"))
+    text = spark.createDataFrame(EXAMPLE, ", ".join(f"{c} string" for c in schema.REQUIRED_INCIDENT_COLUMNS))
+    rows = text.withColumn("updated_on", F.lit("2024-05-01").cast("timestamp"))
+    audit = os.path.join(scratch, "a2")
+    out = ingest_clean_store(spark, missing, os.path.join(scratch, "s2"), audit_table=audit, fallback=rows)
+    assert out.count() == 6
+    log = {r["step"]: r for r in spark.read.schema(schema.RUN_AUDIT).parquet(audit).collect()}
+    assert log["ingestion"]["status"] == "fallback" and "nowhere" in log["ingestion"]["details"]
+    assert log["storage"]["status"] == "success"
