@@ -63,3 +63,50 @@ def test_logistic_fit_reaches_auc_floor_and_reloads_identically(spark, small, sc
     after = {r["id"]: r["probability"] for r in again.collect()}
     assert before == after
     assert all(0.0 <= p <= 1.0 for p in before.values())
+
+
+def test_forest_gbt_and_baseline_reach_the_auc_floor(spark, small):
+    from blotter.plans.modeling import _held_out, _train, baseline_metrics, split_incidents
+
+    split_df = split_incidents(spark, small)
+    train = _train(split_df)
+    for name in ("random_forest", "gbt"):
+        model = training.fit(train, name)
+        scored = training.score(model, _held_out(split_df), keep=("split", F.col("arrest_label").alias("label")))
+        test = {r["split"]: r["auc"] for r in metrics.roc_auc(scored, ["split"]).collect()}["test"]
+        assert test >= 0.70, name
+    base = baseline_metrics(spark, split_df).first()
+    assert base["status"] == "trained" and base["test_auc"] >= 0.70
+    assert 0.0 <= base["precision"] <= 1.0 and 0.0 <= base["recall"] <= 1.0
+
+
+def test_grid_search_chooses_one_setting_per_family(spark, tiny):
+    from blotter.plans.modeling import tune_models_cross_validated
+
+    rows = tune_models_cross_validated(spark, tiny).collect()
+    assert len(rows) == 12
+    for family in ("logistic_regression", "random_forest", "gbt"):
+        mine = [r for r in rows if r["model_name"] == family]
+        assert len(mine) == 4 and sum(r["chosen"] for r in mine) == 1
+        best = max(r["avg_cv_auc"] for r in mine)
+        chosen = next(r for r in mine if r["chosen"] == 1)
+        assert chosen["avg_cv_auc"] == best
+        assert all(0.0 <= r["avg_cv_auc"] <= 1.0 for r in mine)
+
+
+def test_model_report_invariants(spark, tiny):
+    from blotter.plans.inputs import clean
+    from blotter.plans.modeling import REPORT_COLUMNS, build_model_report
+
+    report, winner = build_model_report(spark, clean(spark, tiny), tune=False)
+    rows = {r["model_name"]: r for r in report.collect()}
+    assert report.columns == REPORT_COLUMNS
+    assert set(rows) == {"logistic_regression", "random_forest", "gbt", "baseline_logistic"}
+    assert rows[winner]["best_model"] == 1 and sum(r["best_model"] for r in rows.values()) == 1
+    assert rows["baseline_logistic"]["val_auc"] is None and rows["baseline_logistic"]["framework"] == "baseline"
+    sizes = {(r["train_rows"], r["val_rows"], r["test_rows"]) for r in rows.values()}
+    assert len(sizes) == 1
+    best = max(r["test_auc"] for r in rows.values() if r["test_auc"] is not None)
+    for r in rows.values():
+        if r["test_auc"] is not None:
+            assert abs(r["auc_gap_vs_best"] - (best - r["test_auc"])) < 1e-12
