@@ -71,18 +71,22 @@ def clean_incidents(
     keep: Sequence[str] = ("updated_on",),
     key: str = "id",
     order: str = "updated_on",
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The clean incident table from a raw feed.
 
-    Columns: the required text columns, the derived ones, then ``keep``.
-    Only those columns are carried through the deduplication shuffle.
+    Columns: the required text columns, the derived ones, then ``keep``; or
+    just ``columns`` (plus the id) when given. Completeness is checked on
+    every required field first, and only the output columns travel through
+    the deduplication shuffle, so a report needing four columns shuffles
+    four columns.
     """
-    wanted = list(dict.fromkeys([*schema.CLEAN_COLUMNS, *keep, order]))
+    out = list(dict.fromkeys([key, *columns])) if columns is not None else [*schema.CLEAN_COLUMNS, *keep]
     parsed = parse_incidents(raw)
-    complete = drop_incomplete(parsed).select(*[c for c in wanted if c in parsed.columns])
+    carried = [c for c in dict.fromkeys([*out, order]) if c in parsed.columns]
+    complete = drop_incomplete(parsed).select(*carried)
     latest = latest_versions(complete, key=key, order=order)
-    out = [c for c in [*schema.CLEAN_COLUMNS, *keep] if c in latest.columns]
-    return latest.withColumn(key, F.col(key).cast("string")).select(*out)
+    return latest.withColumn(key, F.col(key).cast("string")).select(*[c for c in out if c in latest.columns])
 
 
 def incident_rejects(raw: DataFrame, key: str = "id", order: str = "updated_on") -> DataFrame:

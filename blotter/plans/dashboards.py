@@ -21,11 +21,11 @@ from blotter.sources import read_table
 
 
 def _quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(clean(spark, tables_dir), period_col="year")
+    return quality.quality_report(clean(spark, tables_dir, "date_ts", "year", "arrest_label", "domestic_int"), period_col="year")
 
 
 def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.trend_report(clean(spark, tables_dir), crime_families(spark, tables_dir))
+    return trends.trend_report(clean(spark, tables_dir, "year", "primary_type", "arrest_label", "domestic_int"), crime_families(spark, tables_dir))
 
 
 def _scaling(spark: SparkSession, tables_dir: str) -> DataFrame:

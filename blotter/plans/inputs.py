@@ -19,9 +19,12 @@ def parsed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_incidents(raw_incidents(spark, tables_dir))
 
 
-def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean incident table (one row per id), with ``updated_on`` kept."""
-    return clean_incidents(raw_incidents(spark, tables_dir))
+def clean(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The clean incident table (one row per id), with ``updated_on`` kept.
+
+    With ``columns``, only those (and the id) are produced and shuffled.
+    """
+    return clean_incidents(raw_incidents(spark, tables_dir), columns=columns or None)
 
 
 def crime_families(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from blotter.sources import write_report_csv
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the clean incidents per year (as text) and overall (``ALL``), written as one CSV."""
-    report = quality.quality_report(clean(spark, tables_dir), period_col="year").checkpoint()
+    report = quality.quality_report(clean(spark, tables_dir, "date_ts", "year", "arrest_label", "domestic_int"), period_col="year").checkpoint()
     write_report_csv(report, fresh_work_path(spark, "quality-report"))
     return report
 
@@ -38,7 +38,7 @@ def approx_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_before_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality measures of the raw feed (``raw``) and of the clean table (``clean``)."""
     raw = quality.quality_report(parsed_incidents(spark, tables_dir))
-    cleaned = quality.quality_report(clean(spark, tables_dir))
+    cleaned = quality.quality_report(clean(spark, tables_dir, "date_ts", "year", "arrest_label", "domestic_int"))
     return raw.select(F.lit("raw").alias("stage"), "*").unionByName(
         cleaned.select(F.lit("clean").alias("stage"), "*")
     )
@@ -76,25 +76,25 @@ UNION ALL SELECT 'clean', 'ALL', {_QUALITY_MEASURES_SQL} FROM clean
 
 def trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and category: count, rates, share, change, rank and family; written as one CSV."""
-    report = trends.trend_report(clean(spark, tables_dir), crime_families(spark, tables_dir)).checkpoint()
+    report = trends.trend_report(clean(spark, tables_dir, "year", "primary_type", "arrest_label", "domestic_int"), crime_families(spark, tables_dir)).checkpoint()
     write_report_csv(report, fresh_work_path(spark, "trend-report"), trends.trend_order())
     return report.orderBy(*trends.trend_order())
 
 
 def category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and arrest / domestic rates per year, category and family."""
-    return trends.category_stats(clean(spark, tables_dir), crime_families(spark, tables_dir))
+    return trends.category_stats(clean(spark, tables_dir, "year", "primary_type", "arrest_label", "domestic_int"), crime_families(spark, tables_dir))
 
 
 def share_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's percentage of its year's clean incidents."""
-    stats = trends.grouped_rates(clean(spark, tables_dir), ["year", "primary_type"], rates={})
+    stats = trends.grouped_rates(clean(spark, tables_dir, "year", "primary_type"), ["year", "primary_type"], rates={})
     return trends.share_of_period(stats)
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change against the category's latest earlier year with incidents (gaps are skipped)."""
-    stats = trends.grouped_rates(clean(spark, tables_dir), ["year", "primary_type"], rates={})
+    stats = trends.grouped_rates(clean(spark, tables_dir, "year", "primary_type"), ["year", "primary_type"], rates={})
     return trends.period_over_period(stats, keep_previous=True).select(
         "year", "primary_type", "crime_count", "prev_count", "yoy_change_pct"
     )
@@ -102,7 +102,7 @@ def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change against the immediately preceding calendar year only (a gap gives null)."""
-    stats = trends.grouped_rates(clean(spark, tables_dir), ["year", "primary_type"], rates={})
+    stats = trends.grouped_rates(clean(spark, tables_dir, "year", "primary_type"), ["year", "primary_type"], rates={})
     return trends.period_over_period(stats, strict=True, keep_previous=True).select(
         "year", "primary_type", "crime_count", "prev_count", "yoy_change_pct"
     )
@@ -110,63 +110,63 @@ def year_over_year_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_in_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of each category within its year by count (ties by category text)."""
-    stats = trends.grouped_rates(clean(spark, tables_dir), ["year", "primary_type"], rates={})
+    stats = trends.grouped_rates(clean(spark, tables_dir, "year", "primary_type"), ["year", "primary_type"], rates={})
     return trends.rank_in_period(stats)
 
 
 def family_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly count, share, arrest rate and change per crime family."""
-    return trends.family_trend(clean(spark, tables_dir), crime_families(spark, tables_dir))
+    return trends.family_trend(clean(spark, tables_dir, "year", "primary_type", "arrest_label"), crime_families(spark, tables_dir))
 
 
 def top_beats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten beats with most clean incidents in each year."""
-    return trends.top_per_period(clean(spark, tables_dir), "beat", k=10)
+    return trends.top_per_period(clean(spark, tables_dir, "year", "beat", "arrest_label"), "beat", k=10)
 
 
 def beat_arrest_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per beat and year, the arrest rate against the beat's previous year (both years 20+ incidents)."""
-    return trends.rate_changes(clean(spark, tables_dir), "beat", min_rows=20)
+    return trends.rate_changes(clean(spark, tables_dir, "year", "beat", "arrest_label"), "beat", min_rows=20)
 
 
 def district_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, share of year and flag rates per (year, district)."""
-    return trends.district_rates(clean(spark, tables_dir))
+    return trends.district_rates(clean(spark, tables_dir, "year", "district", "arrest_label", "domestic_int"))
 
 
 def time_of_week_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and flag rates for night / day and weekend / weekday."""
-    return trends.time_of_week_rates(clean(spark, tables_dir))
+    return trends.time_of_week_rates(clean(spark, tables_dir, "date_ts", "hour", "arrest_label", "domestic_int"))
 
 
 def arrest_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and arrest rate per hour of day."""
-    return trends.rate_by_hour(clean(spark, tables_dir))
+    return trends.rate_by_hour(clean(spark, tables_dir, "hour", "arrest_label"))
 
 
 def monthly_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and arrest rate per (year, month, category)."""
-    return trends.monthly_category_counts(clean(spark, tables_dir))
+    return trends.monthly_category_counts(clean(spark, tables_dir, "year", "month", "primary_type", "arrest_label"))
 
 
 def count_by_year_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean incidents per (year, category): the strong-scaling job."""
-    return profile.count_by(clean(spark, tables_dir), "year", "primary_type")
+    return profile.count_by(clean(spark, tables_dir, "year", "primary_type"), "year", "primary_type")
 
 
 def sampled_arrest_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest rate per year from a seeded 25% row sample: the weak-scaling job."""
-    return profile.sampled_mean_label_by(clean(spark, tables_dir), fraction=0.25, seed=42)
+    return profile.sampled_mean_label_by(clean(spark, tables_dir, "year", "arrest_label"), fraction=0.25, seed=42)
 
 
 def time_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest clean incident time."""
-    return splits.time_bounds(clean(spark, tables_dir))
+    return splits.time_bounds(clean(spark, tables_dir, "date_ts"))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct labels and distinct categories of the clean incidents."""
-    return splits.distinct_counts(clean(spark, tables_dir))
+    return splits.distinct_counts(clean(spark, tables_dir, "arrest_label", "primary_type"))
 
 
 _YEAR_CATEGORY_COUNTS_SQL = "SELECT year, primary_type, count(*) AS crime_count FROM clean GROUP BY year, primary_type"
