@@ -31,9 +31,13 @@ def run_batches(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Run ``handle`` on every micro-batch; with ``available_now`` stop once the backlog is done.
 
+    Without ``available_now`` the query keeps running, one micro-batch per
+    ``interval`` (e.g. ``"1 minute"``) or as fast as data lands.
+
     Progress is kept in ``checkpoint``; a restarted query resumes after the
     last committed batch, and a batch interrupted mid-way is handed to
     ``handle`` again, which must therefore be idempotent.
@@ -41,7 +45,10 @@ def run_batches(
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
