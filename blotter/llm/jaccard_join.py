@@ -7,6 +7,7 @@ are not listed.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.part_enum import signatures
+from blotter.llm.part_enum import EMPTY, signatures
 from blotter.llm.shingles import mix, shingle_sets, slices, sums_between
 from blotter.llm.storage import stored, task_count
 
@@ -25,8 +26,8 @@ PERCENT = 80
 BUCKET_CHARS = 16_000_000
 #: Members of a signature group compared in one piece; larger groups are cut into pairs of blocks.
 BLOCK = 4096
-#: 64-bit words of the parity sketch that bounds the difference of two sets from below.
-SKETCH_WORDS = 8
+#: Least bits of a parity sketch, which bounds the difference of two sets from below.
+SKETCH_BITS = 512
 
 _NO_IDS = np.zeros(0, np.int64)
 
@@ -35,13 +36,38 @@ def _packed(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
-def _sketches(elements: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One bit per hash slot, set where an odd number of the set's elements fall in the slot."""
-    bits = 64 * SKETCH_WORDS
-    sizes = np.diff(ends, prepend=0)
-    slot = np.repeat(np.arange(len(ends)), sizes) * bits + (mix(elements, 6) % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(slot, minlength=len(ends) * bits).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(len(ends), bits), axis=1)
+def _sketches(elements: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """One bit per hash slot, set where an odd number of the set's elements fall in the slot.
+
+    There are about as many slots as elements, always a power of two, so that a sketch can be
+    folded to the length of a shorter one.
+    """
+    found = []
+    slots, start = mix(elements, 6), 0
+    for stop in ends:
+        bits = max(SKETCH_BITS, 1 << int(stop - start).bit_length())
+        odd = np.bincount((slots[start:stop] % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+        found.append(np.packbits(odd.astype(bool)).tobytes())
+        start = stop
+    return found
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, all folded to the shortest length."""
+    least = min(map(len, sketches))
+    rows = [x if len(x) == least else np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, least)).tobytes() for x in sketches]
+    return np.frombuffer(b"".join(rows), np.uint64).reshape(len(rows), -1)
+
+
+def _short(values: np.ndarray) -> bytes:
+    """The upper six bytes of each signature."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _long(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
 
 
 def _signature_rows(buckets: int, percent: int):
@@ -57,11 +83,11 @@ def _signature_rows(buckets: int, percent: int):
                 bucket = (values >> np.uint64(33)) % np.uint64(buckets)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-                rows = [(int(ids[0]) % buckets, ids.tobytes(), np.diff(ends, prepend=0).tobytes(), _sketches(elements, ends).tobytes(), None)]
+                rows = [(int(ids[0]) % buckets, ids.tobytes(), np.diff(ends, prepend=0).tobytes(), pickle.dumps(_sketches(elements, ends)), None)]
                 for i in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[i] : cuts[i + 1]]
                     used, at = np.unique(owners[own], return_inverse=True)
-                    rows.append((int(i), ids[used].tobytes(), at.astype(np.uint32).tobytes(), values[own].tobytes(), np.packbits(frail[own]).tobytes()))
+                    rows.append((int(i), ids[used].tobytes(), at.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes(), _short(values[own]), np.packbits(frail[own]).tobytes()))
                 yield _packed(rows, names, types)
 
     return run, "bucket int, ids binary, owners binary, values binary, frail binary"
@@ -75,10 +101,10 @@ def _groups_of_bucket(table: pa.Table) -> pa.Table:
         if weak is None:
             docs.append(own)
             sizes.append(np.frombuffer(owner, np.int64))
-            sketches += [value[i : i + 8 * SKETCH_WORDS] for i in range(0, len(value), 8 * SKETCH_WORDS)]
+            sketches += pickle.loads(value)
         else:
-            ids.append(own[np.frombuffer(owner, np.uint32)])
-            values.append(np.frombuffer(value, np.uint64))
+            values.append(_long(value))
+            ids.append(own[np.frombuffer(owner, np.uint16 if len(owner) == 2 * len(values[-1]) else np.uint32)])
             frail.append(np.unpackbits(np.frombuffer(weak, np.uint8), count=len(ids[-1])).astype(bool))
     ids, values, frail = np.concatenate(ids), np.concatenate(values), np.concatenate(frail)
     order = np.argsort(values, kind="stable")
@@ -86,7 +112,7 @@ def _groups_of_bucket(table: pa.Table) -> pa.Table:
     many = np.bincount(run)[run] > 1 if len(run) else np.zeros(0, bool)
     order, run = order[many], run[many]
     order = order[np.lexsort((ids[order], run))]
-    ids, empty, frail = ids[order], (values[order] & np.uint64(1)).astype(bool), frail[order]
+    ids, empty, frail = ids[order], (values[order] & EMPTY).astype(bool), frail[order]
     ends = np.flatnonzero(np.diff(run, append=-1)) + 1
     counts = np.diff(ends, prepend=0)
     # Groups of the same members are one; a group of empty restrictions is told apart by its lowest bit.
@@ -128,7 +154,7 @@ def _plausible_pairs(percent: int, every: bool):
     """Pairs of a group that may be similar: by set size, by sketch, and of different classes.
 
     Two sets differ in at least as many elements as their sketches in bits. ``every``: all such
-    pairs; else for each document the first only.
+    pairs; else one for each document that is in any.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +163,15 @@ def _plausible_pairs(percent: int, every: bool):
             group, low, high = (table.column(k).to_numpy() for k in keys)
             ids, size, known = (table.column(k).to_numpy() for k in ("doc", "size", "component"))
             frail, own = table.column("frail").to_numpy(), table.column("own").to_numpy()
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+            sketches = table.column("sketch").to_pylist()
             new = np.diff(group, prepend=group[0]) != 0
             ends = np.append(np.flatnonzero(new | (np.diff(low, prepend=low[0]) != 0) | (np.diff(high, prepend=high[0]) != 0)), len(ids))
             left, right = [_NO_IDS], [_NO_IDS]
             for start, stop in zip(np.append(0, ends[:-1]), ends, strict=True):
+                sketch = _folded(sketches[start:stop])
                 for i in range(start, stop, 256):
                     a, b = np.arange(i, min(i + 256, stop))[:, None], np.arange(start, stop)[None, :]
-                    ok = (ids[b] < ids[a]) & (known[b] != known[a])
+                    ok = (ids[b] < ids[a] if every else ids[b] != ids[a]) & (known[b] != known[a])
                     ok &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
                     if low[start] != high[start]:
                         ok &= own[a] != own[b]
@@ -152,14 +179,14 @@ def _plausible_pairs(percent: int, every: bool):
                         ok &= frail[a] | frail[b]
                     x, y = np.nonzero(ok)
                     x, y = x + i, y + start
-                    apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
+                    apart = np.bitwise_count(sketch[x - start] ^ sketch[y - start]).sum(axis=1, dtype=np.int64)
                     ok = apart * (100 + percent) <= (size[x] + size[y]) * (100 - percent)
                     x, y = x[ok], y[ok]
                     if not every:
                         x, first = np.unique(x, return_index=True)
                         y = y[first]
-                    left.append(ids[y])
-                    right.append(ids[x])
+                    left.append(np.minimum(ids[x], ids[y]))
+                    right.append(np.maximum(ids[x], ids[y]))
             pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -241,7 +268,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = found.where("group IS NULL").groupBy("doc").agg(F.max("size").alias("size"), F.max_by("sketch", "size").alias("sketch"))
     groups = stored(found.where("group IS NOT NULL").groupBy("group", "doc").agg(F.max("frail").alias("frail")), "signature-groups")
 
-    pairs = _candidates(groups, sets.withColumn("component", F.col("doc")), percent, every=False)
+    pairs = stored(_candidates(groups, sets.withColumn("component", F.col("doc")), percent, every=False), "plausible-pairs")
+    # Every document with a plausible partner is in these pairs, so later steps need no other texts.
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().hint("shuffle_hash")
+    texts = stored(texts.join(wanted, F.col("doc_id") == F.col("a")).select("doc_id", "text"), "plausible-texts")
     links = stored(_links(texts, pairs, percent), "similar-pairs")
     classes = connected_components(links)
     known = sets.join(classes.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -250,7 +280,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("group")
     )
     rest = _candidates(groups.join(split, "group", "left_semi"), known, percent, every=True)
-    more = stored(_links(texts, rest.join(stored(pairs, "tried-pairs"), ["a", "b"], "left_anti"), percent), "similar-pairs")
+    more = stored(_links(texts, rest.join(pairs, ["a", "b"], "left_anti"), percent), "similar-pairs")
     if not more.isEmpty():
         classes = connected_components(links.union(more))
     members = keys.join(firsts, ["h1", "h2"]).select("doc_id", "first")

@@ -21,6 +21,10 @@ import numpy as np
 from blotter.llm.shingles import mix
 
 
+#: Lowest of the 48 bits of a signature that count.
+EMPTY = np.uint64(1 << 16)
+
+
 class Layout(NamedTuple):
     parts: int
     cells: int
@@ -56,7 +60,7 @@ def signatures(elements: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np
     """Signatures of each set, the set's index, and whether the set is frail there.
 
     ``elements`` holds the sets' distinct hashes one set after the other, ``ends`` where each ends.
-    The lowest bit of a signature is 1 where it stands for an empty restriction.
+    Only the upper 48 bits of a signature count; ``EMPTY`` is set where it stands for an empty restriction.
     """
     sizes = np.diff(ends, prepend=0)
     filled = np.flatnonzero(sizes)
@@ -86,6 +90,6 @@ def signatures(elements: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np
             values, empty = np.stack(values, 1), np.stack(empty, 1)
             frail = empty.any(axis=1).reshape(len(own), cut.parts).sum(axis=1) > cut.spare
             place = mix(np.arange(cut.parts * values.shape[1], dtype=np.uint64) + np.uint64(int(band) << 40), 4)
-            values = mix(values.reshape(len(own), -1) + place, 5) & ~np.uint64(1) | empty.reshape(len(own), -1)
+            values = mix(values.reshape(len(own), -1) + place, 5) & ~EMPTY | empty.reshape(len(own), -1) * EMPTY
             found.append((values.ravel(), np.repeat(own, values.shape[1]), np.repeat(frail, values.shape[1])))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
