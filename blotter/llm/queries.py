@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.exact_search import exact_top_k
 from blotter.llm.jaccard_join import similar_documents
 from blotter.llm.packing import pack_documents
 from blotter.llm.passage_dedup import without_repeated_passages
+from blotter.llm.routed_search import approximate_neighbours
 from blotter.llm.surrogates import replace_personal_data
 from blotter.llm.toxicity import score_toxicity
 from blotter.sources.tables import read_table
@@ -56,3 +58,13 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 def surrogate_key(spark: SparkSession) -> str:
     """The secret that surrogates are drawn with, from the session setting ``spark.blotter.surrogateKey``."""
     return spark.conf.get("spark.blotter.surrogateKey", "unset")
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, in 1/256 steps."""
+    return exact_top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty near vectors of every twentieth vector, found by learned partitions."""
+    return approximate_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
