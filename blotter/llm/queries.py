@@ -11,6 +11,7 @@ from blotter.llm.exact_search import exact_top_k
 from blotter.llm.jaccard_join import similar_documents
 from blotter.llm.packing import pack_documents
 from blotter.llm.passage_dedup import without_repeated_passages
+from blotter.llm.quality import score_quality
 from blotter.llm.routed_search import approximate_neighbours
 from blotter.llm.surrogates import replace_personal_data
 from blotter.llm.toxicity import score_toxicity
@@ -68,3 +69,10 @@ def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty near vectors of every twentieth vector, found by learned partitions."""
     return approximate_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether to keep it."""
+    labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
+    scored = score_quality(read_table(spark, tables_dir, "documents"), labels, ["lang", "source", "n_chars"])
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
