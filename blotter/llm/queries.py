@@ -11,6 +11,7 @@ from blotter.llm.exact_search import exact_top_k
 from blotter.llm.jaccard_join import similar_documents
 from blotter.llm.packing import pack_documents
 from blotter.llm.passage_dedup import without_repeated_passages
+from blotter.llm.piece_encoding import decode_pieces, encode_pieces
 from blotter.llm.quality import score_quality
 from blotter.llm.routed_search import approximate_neighbours
 from blotter.llm.surrogates import replace_personal_data
@@ -76,3 +77,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
     scored = score_quality(read_table(spark, tables_dir, "documents"), labels, ["lang", "source", "n_chars"])
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece counts and checksums of every document's ids and of the text they decode to, per part."""
+    model = vocabulary("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select("doc_id", "part", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.length("text").alias("n_chars"), F.crc32("text").alias("text_crc32"))
