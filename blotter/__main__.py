@@ -51,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="the scheduled end-to-end job; prints its audit rows")
     run.add_argument("--tables", required=True, help="folder with one Parquet file or folder per table")
     run.add_argument("--no-tune", action="store_true", help="fit default settings instead of grid search")
+    run.add_argument("--source", action="append", help="incident feed to read; repeat for fallbacks, first readable wins")
+    run.add_argument("--source-format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument("--sample-fraction", type=float, default=0.05, help="share of incidents that models are fitted on")
     job = sub.add_parser("job", help="one job; writes its result")
     job.add_argument("name")
     job.add_argument("--tables", required=True)
@@ -67,7 +70,10 @@ def main(argv: list[str] | None = None) -> int:
         from blotter.config import work_path
 
         table = work_path(spark, "audit", "runs")
-        run_id = incident_run.run_incident_job(spark, args.tables, audit_table=table, tune=not args.no_tune)
+        run_id = incident_run.run_incident_job(
+            spark, args.tables, args.source, audit_table=table, tune=not args.no_tune, fmt=args.source_format,
+            sample_fraction=args.sample_fraction,
+        )
         incident_run.read_run(spark, table, run_id).show(truncate=False)
         return 0
     available = jobs()

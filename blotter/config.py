@@ -10,11 +10,18 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "blotter"
 
 
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Let every read failure through except that nothing exists at the path yet."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # Accepted incident time layouts: (shape the whole text must have, Spark datetime pattern).
 # ISO with a 'T' and optional milliseconds, ISO with a space, and US 12-hour clock.
 INCIDENT_TIME_FORMATS: list[tuple[str, str]] = [
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$", "yyyy-MM-dd'T'HH:mm:ss.SSS"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$", "MM/dd/yyyy hh:mm:ss a"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z", "yyyy-MM-dd'T'HH:mm:ss.SSS"),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd'T'HH:mm:ss"),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M\z", "MM/dd/yyyy hh:mm:ss a"),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,17 @@ HOME_PATH_PATTERN = r"/Users/\S*"
 DRIVE_PATH_PATTERN = r"[A-Za-z]:\\+\S*"
 
 
+# Any absolute path of two or more parts, with or without a scheme.
+ABSOLUTE_PATH_PATTERN = r"(?:\b[a-z][a-z0-9+.-]*:)?(?<![\w/])/+[\w.~@%=+-]+(?:/[\w.~@%=+,:-]*)+"
+
+
+def hide_paths(text: str) -> str:
+    """A failure text of a job without the absolute paths that it names."""
+    for pattern in (HOME_PATH_PATTERN, DRIVE_PATH_PATTERN, ABSOLUTE_PATH_PATTERN):
+        text = re.sub(pattern, PATH_MARK, text)
+    return text
+
+
 def redact_paths(text: Column | str, project_root: str) -> Column:
     """Hide local file locations in log text.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
 from blotter.schema import DEFAULT_FAMILY
 
 
@@ -19,9 +18,8 @@ def enrich_category(
     """Attach ``value`` by an exact, case-sensitive left join on ``key``.
 
     Unmatched rows get ``default``. The dimension is reduced to one row per
-    key first, so a repeated key can never multiply incident rows, and it is
-    broadcast only when its row count is proven small.
+    key first, so a repeated key can never multiply incident rows.
     """
     dim = families.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
-    joined = df.join(broadcast_if_small(dim), on=key, how="left")
+    joined = df.join(dim, on=key, how="left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.lit(default))).select(*df.columns, value)

@@ -48,7 +48,7 @@ def _candidates(target: DataFrame, updates: DataFrame) -> DataFrame:
 def resolve_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Per id: the winning candidate and the action it implies.
 
-    ``_action`` is ``keep`` (stored row stands), ``update``, ``insert``,
+    ``_action`` is ``keep`` (stored row stands, or the update equals it), ``update``, ``insert``,
     ``delete`` (stored id removed) or ``absent`` (a delete of an unknown id).
     One aggregation with map-side partial steps picks the winner, so an id
     corrected thousands of times is reduced before the shuffle.
@@ -56,18 +56,18 @@ def resolve_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     cand = _candidates(target, updates)
     rest = [c for c in cand.columns if c not in ("id", "updated_on", "_kind")]
     win = F.max(F.struct("updated_on", "_kind", *rest)).alias("_win")
-    had = F.max((F.col("_kind") == F.lit(_STORED)).cast("int")).alias("_had")
+    had = F.max(F.when(F.col("_kind") == F.lit(_STORED), F.struct("updated_on", *rest))).alias("_had")
     picked = cand.groupBy("id").agg(win, had).select(
         "id", *[F.col(f"_win.{c}").alias(c) for c in ["updated_on", "_kind", *rest]], "_had"
     )
     action = (
-        F.when(F.col("_kind") == F.lit(_STORED), F.lit("keep"))
-        .when(F.col("_delete") & (F.col("_had") == 1), F.lit("delete"))
+        F.when((F.col("_kind") == F.lit(_STORED)) | F.col("_had").eqNullSafe(F.struct("updated_on", *rest)), F.lit("keep"))
+        .when(F.col("_delete") & F.col("_had").isNotNull(), F.lit("delete"))
         .when(F.col("_delete"), F.lit("absent"))
-        .when(F.col("_had") == 1, F.lit("update"))
+        .when(F.col("_had").isNotNull(), F.lit("update"))
         .otherwise(F.lit("insert"))
     )
-    return picked.withColumn("_action", action)
+    return picked.withColumn("_action", action).drop("_had")
 
 
 def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:

@@ -176,13 +176,12 @@ def monthly_category_counts(df: DataFrame) -> DataFrame:
 
 
 def rate_changes(
-    df: DataFrame, item: str = "beat", min_rows: int = 20, period: str = "year", label: str = "arrest_label"
+    df: DataFrame, item: str = "beat", period: str = "year", label: str = "arrest_label"
 ) -> DataFrame:
     """Per item and period: arrest rate against the item's previous period with rows.
 
-    Only pairs where both periods have at least ``min_rows`` rows are kept,
-    so small beats do not flood the list with noisy swings. The window runs
-    over per-(item, period) aggregates.
+    Both periods' counts come along, so readers can weigh swings of small
+    items themselves. The window runs over per-(item, period) aggregates.
     """
     stats = df.groupBy(item, period).agg(F.count(F.lit(1)).alias("incident_count"), F.avg(label).alias("arrest_rate"))
     w = Window.partitionBy(item).orderBy(period)
@@ -193,8 +192,7 @@ def rate_changes(
             "prev_arrest_rate": F.lag("arrest_rate").over(w),
         }
     )
-    enough = (F.col("incident_count") >= min_rows) & (F.col("prev_count") >= min_rows)
-    return paired.filter(enough).select(
-        item, period, "incident_count", "arrest_rate", "prev_year", "prev_arrest_rate",
+    return paired.filter(F.col("prev_count").isNotNull()).select(
+        item, period, "incident_count", "arrest_rate", "prev_year", "prev_count", "prev_arrest_rate",
         (F.col("arrest_rate") - F.col("prev_arrest_rate")).alias("rate_change"),
     )

@@ -30,8 +30,14 @@ def run_incident_job(
     audit_table: str | None = None,
     tune: bool = True,
     run_id: str | None = None,
+    fmt: str = "parquet",
+    sample_fraction: float = 0.05,
 ) -> str:
-    """Run every stage in order and return the run id; the audit table holds one row per stage."""
+    """Run every stage in order and return the run id; the audit table holds one row per stage.
+
+    ``fmt`` is the format of ``sources`` (``parquet`` or ``csv``); ``sample_fraction`` is the
+    share of incidents that models are fitted on.
+    """
     root = output_root or fresh_work_path(spark, "incident-run")
     log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"), run_id)
     sources = list(sources or [table_path(tables_dir, "incidents")])
@@ -39,7 +45,7 @@ def run_incident_job(
     # Later stages re-read the stored Parquet dataset, each pruned to the columns it needs.
     stored = ingest_clean_store(
         spark, sources, f"{root}/incidents", snapshot_path=f"{root}/snapshot", log=log,
-        quarantine_path=f"{root}/quarantine",
+        quarantine_path=f"{root}/quarantine", fmt=fmt,
     ).select(*schema.CLEAN_COLUMNS)
     step = "reports"
     try:
@@ -51,7 +57,7 @@ def run_incident_job(
         log.add(step, "success", f"{root}/reports", None, "quality and trend reports written")
 
         step = "ml_scaling"
-        report, winner = build_model_report(spark, stored, tune=tune)
+        report, winner = build_model_report(spark, stored, tune=tune, sample_fraction=sample_fraction)
         write_report_csv(report, f"{root}/reports/models")
         timings = scaling.scaling_report(read_table(spark, tables_dir, "job_timings"))
         write_report_csv(timings, f"{root}/reports/scaling")
@@ -62,7 +68,7 @@ def run_incident_job(
         append_new_audit_rows(spark, stage_log, f"{root}/stage_audit")
         log.add(step, "success", f"{root}/stage_audit", None, "stage log redacted and appended")
     except Exception as exc:
-        log.add(step, "failed", root, None, str(exc)[:800])
+        log.add(step, "failed", root, None, str(exc))
         raise
     finally:
         log.flush()

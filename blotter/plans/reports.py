@@ -126,7 +126,7 @@ def top_beats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def beat_arrest_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per beat and year, the arrest rate against the beat's previous year (both years 20+ incidents)."""
-    return trends.rate_changes(clean(spark, tables_dir, "year", "beat", "arrest_label"), "beat", min_rows=20)
+    return trends.rate_changes(clean(spark, tables_dir, "year", "beat", "arrest_label"), "beat")
 
 
 def district_arrest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,12 +282,12 @@ FROM clean
 """)
 
 BEAT_ARREST_RATE_CHANGES_SQL = with_clean("""
-SELECT beat, year, incident_count, arrest_rate, prev_year, prev_arrest_rate, arrest_rate - prev_arrest_rate AS rate_change
+SELECT beat, year, incident_count, arrest_rate, prev_year, prev_count, prev_arrest_rate, arrest_rate - prev_arrest_rate AS rate_change
 FROM (
   SELECT *, lag(year) OVER w AS prev_year, lag(incident_count) OVER w AS prev_count,
          lag(arrest_rate) OVER w AS prev_arrest_rate
   FROM (SELECT beat, year, count(*) AS incident_count, avg(arrest_label) AS arrest_rate FROM clean GROUP BY ALL) AS s
   WINDOW w AS (PARTITION BY beat ORDER BY year)
 ) AS t
-WHERE incident_count >= 20 AND prev_count >= 20
+WHERE prev_count IS NOT NULL
 """)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.config import fresh_work_path, work_path
@@ -33,7 +34,8 @@ def append_new_audit_rows(spark: SparkSession, rows: DataFrame, table: str) -> N
     try:
         existing = spark.read.schema(rows.schema).parquet(table).select("run_id", "step")
         fresh = rows.join(existing, ["run_id", "step"], "left_anti")
-    except Exception:  # the table does not exist yet
+    except AnalysisException as error:
+        raise_unless_missing(error)
         fresh = rows
     fresh.write.mode("append").partitionBy("run_id").parquet(table)
 

@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schema
-from blotter.config import fresh_work_path, work_path
+from blotter.config import fresh_work_path, raise_unless_missing, work_path
+from blotter.functions.text import hide_paths
 from blotter.operators.cleaning import clean_incidents, incident_rejects
 from blotter.operators.merge import MERGED_COLUMNS, merge_counts, resolve_updates
 from blotter.operators.profile import count_by, mean_label_by
@@ -32,6 +34,7 @@ from blotter.sources import (
     require_columns,
     table_path,
     write_partitioned,
+    write_full_snapshot_csv,
     write_snapshot_csv,
 )
 from blotter.sources.sinks import write_rejects
@@ -54,9 +57,10 @@ class StageLog:
         self.rows: list[dict] = []
 
     def add(self, step: str, status: str, source: str, row_count: int | None = None, details: str = "") -> None:
+        """Note a stage; local paths in ``details`` are hidden before anything is stored."""
         self.rows.append(
             {"run_id": self.run_id, "step": step, "status": status, "source": source,
-             "row_count": row_count, "details": details, "ts": _now()}
+             "row_count": row_count, "details": hide_paths(details), "ts": _now()}
         )
 
     def flush(self) -> None:
@@ -72,7 +76,6 @@ def ingest_clean_store(
     snapshot_path: str | None = None,
     audit_table: str | None = None,
     fmt: str = "parquet",
-    snapshot_rows: int = SNAPSHOT_ROWS,
     log: StageLog | None = None,
     quarantine_path: str | None = None,
     fallback: DataFrame | None = None,
@@ -103,7 +106,7 @@ def ingest_clean_store(
         except FileNotFoundError as missing:
             if fallback is None:
                 raise
-            raw, used, status, note = fallback, "fallback rows", "fallback", str(missing)[:300]
+            raw, used, status, note = fallback, "fallback rows", "fallback", str(missing)
         raw = conform(require_columns(normalize_columns(raw)), schema.INCIDENTS)
         step = "storage"
         write_partitioned(clean_incidents(raw), store_path)
@@ -117,11 +120,11 @@ def ingest_clean_store(
             log.add("quarantine", "success", quarantine_path, spark.read.parquet(quarantine_path).count())
         if snapshot_path:
             step = "snapshot"
-            write_snapshot_csv(result, snapshot_path, ["id"], snapshot_rows)
-            log.add("snapshot", "success", snapshot_path, min(stored_rows, snapshot_rows))
+            write_full_snapshot_csv(result, snapshot_path)
+            log.add("snapshot", "success", snapshot_path, stored_rows)
         return result
     except Exception as exc:
-        log.add(step, "failed", ",".join(sources), None, str(exc)[:800])
+        log.add(step, "failed", ",".join(sources), None, str(exc))
         raise
     finally:
         log.flush()
@@ -175,12 +178,13 @@ TOMBSTONE_SCHEMA = "id string, updated_on timestamp"
 def ensure_store(spark: SparkSession, store_path: str) -> None:
     """Create an empty stored dataset at ``store_path`` unless one is readable there."""
     try:
-        read_stored_incidents(spark, store_path).limit(1).collect()
-    except Exception:  # nothing stored yet
+        read_stored_incidents(spark, store_path)
+    except AnalysisException as error:
+        raise_unless_missing(error)
         spark.createDataFrame([], schema.STORED_CLEAN).write.mode("append").parquet(store_path)
 
 
-def _rewrite_partitions(spark, store_path, stored, parts, affected, resolved, winners) -> None:
+def _rewrite_partitions(spark, store_path, stored, parts, affected, changed, winners) -> None:
     """Replace the affected partitions' content with untouched rows plus winners; empty the rest."""
     prune = F.col("year").isin(sorted({r["year"] for r in affected})) & F.col("primary_type").isin(
         sorted({r["primary_type"] for r in affected})
@@ -188,7 +192,7 @@ def _rewrite_partitions(spark, store_path, stored, parts, affected, resolved, wi
     kept = (
         stored.filter(prune)
         .join(F.broadcast(parts), schema.PARTITION_COLUMNS, "left_semi")
-        .join(resolved.select("id"), "id", "left_anti")
+        .join(changed.select("id"), "id", "left_anti")
     )
     staged_path = fresh_work_path(spark, "merge-staging")
     write_partitioned(kept.select(*MERGED_COLUMNS).unionByName(winners), staged_path)
@@ -212,8 +216,9 @@ def apply_updates(
     1. Stored rows of corrected ids are found with a semi-join (the planner
        adds a runtime Bloom filter on the update ids to skip most rows).
     2. Winners are resolved per id (``resolve_updates``).
-    3. The affected partitions are those holding a stored row of a
-       corrected id and those receiving a winning row. Their new content,
+    3. The affected partitions are those holding a stored row of an id that
+       changes and those receiving its new row; stale, repeated and identical
+       updates change nothing and rewrite nothing. Their new content,
        untouched rows plus winners, is staged under the shared folder so the
        store is never read and overwritten by the same job, then written
        back with dynamic partition overwrite.
@@ -239,24 +244,25 @@ def apply_updates(
                     *[F.lit(None).cast("string").alias(c) for c in schema.REQUIRED_INCIDENT_COLUMNS[1:]],
                 )
             )
-        except Exception:  # no deletes recorded yet
-            pass
+        except AnalysisException as error:
+            raise_unless_missing(error)
     touched = stored.join(ids, "id", "left_semi")
     resolved = resolve_updates(touched.select(*MERGED_COLUMNS), updates).checkpoint()
     counts = merge_counts(resolved).first().asDict()
     if tombstones is not None:
         resolved.filter(F.col("_delete")).select("id", "updated_on").write.mode("append").parquet(tombstones)
 
-    winners = resolved.filter(~F.col("_delete")).select(*MERGED_COLUMNS)
+    changed = resolved.filter(F.col("_action").isin("insert", "update", "delete"))
+    winners = changed.filter(~F.col("_delete")).select(*MERGED_COLUMNS)
     parts = (
-        touched.select(*schema.PARTITION_COLUMNS)
+        touched.join(changed.select("id"), "id", "left_semi").select(*schema.PARTITION_COLUMNS)
         .unionByName(winners.select(*schema.PARTITION_COLUMNS))
         .distinct()
         .checkpoint()
     )
     affected = parts.collect()  # one row per affected partition: bounded by the store's partition count
     if affected:
-        _rewrite_partitions(spark, store_path, stored, parts, affected, resolved, winners)
+        _rewrite_partitions(spark, store_path, stored, parts, affected, changed, winners)
 
     log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
     log.add("merge", "success", store_path, counts["inserted"] + counts["updated"] + counts["deleted"],

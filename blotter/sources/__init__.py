@@ -7,6 +7,7 @@ from blotter.sources.sinks import (
     read_stored_incidents,
     write_partitioned,
     write_report_csv,
+    write_full_snapshot_csv,
     write_snapshot_csv,
 )
 from blotter.sources.tables import read_table, table_path
@@ -23,5 +24,6 @@ __all__ = [
     "table_path",
     "write_partitioned",
     "write_report_csv",
+    "write_full_snapshot_csv",
     "write_snapshot_csv",
 ]

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schema
@@ -69,7 +70,7 @@ def clear_partitions(
             if f.name not in partition_by
         )
         for spec in specs:
-            target = ", ".join(f"`{c}` = {_sql_literal(spec[c])}" for c in partition_by)
+            target = ", ".join(f"`{c}` = {_sql_literal(spec[c]) if spec[c] not in (None, '') else 'NULL'}" for c in partition_by)
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({target}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -94,7 +95,11 @@ def read_stored_incidents(spark: SparkSession, path: str, declared: T.StructType
     ``primary_type`` text with leading zeros and spaces intact, since
     partition type inference is off for declared partition columns.
     """
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.schema(declared).parquet(path)
+    if "primary_type" not in stored.columns:
+        return stored
+    # Folder names cannot tell empty text from null, and clean incidents have no null category.
+    return stored.withColumn("primary_type", F.coalesce("primary_type", F.lit("")))
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: Sequence | None = None) -> None:
@@ -117,6 +122,17 @@ def write_report_csv(df: DataFrame, path: str, order_by: Sequence | None = None)
     )
 
 
+SNAPSHOT_OPTIONS = {
+    "header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": "",
+}
+
+
+def write_full_snapshot_csv(df: DataFrame, path: str) -> None:
+    """Overwrite a CSV snapshot of every row, one file with a header per task."""
+    df.write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
+
+
 def write_snapshot_csv(df: DataFrame, path: str, order_by: Sequence[str], n: int) -> DataFrame:
     """Overwrite a CSV snapshot of the first ``n`` rows in ``order_by`` order, as one file.
 
@@ -125,17 +141,7 @@ def write_snapshot_csv(df: DataFrame, path: str, order_by: Sequence[str], n: int
     print as ``yyyy-MM-dd HH:mm:ss``; nulls print as empty fields.
     """
     top = df.orderBy(*order_by).limit(n)
-    (
-        top.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    top.coalesce(1).write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
     return top
 
 

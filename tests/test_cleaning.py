@@ -26,23 +26,24 @@ def _raw(spark, rows):
     return df.select(*cols, *other).select(*[f.name for f in schema.INCIDENTS.fields])
 
 
+# Made up for these tests.
 ROWS = [
     # id 1: two versions; the newer one wins.
-    (1, "2024-01-03T11:15:00", "THEFT", "true", "false", "012", "1212", T0),
-    (1, "2024-01-03T11:15:00", "BATTERY", "false", "false", "012", "1212", T0 + dt.timedelta(days=1)),
+    (1, "2025-09-30T06:01:00", "ARSON", "false", "false", "019", "1924", T0),
+    (1, "2025-09-30T06:01:00", "STALKING", "true", "false", "019", "1924", T0 + dt.timedelta(days=1)),
     # id 2: exact copies.
-    (2, "2024-01-04 23:48:00", "BATTERY", "True", "true", "007", "0713", T0),
-    (2, "2024-01-04 23:48:00", "BATTERY", "True", "true", "007", "0713", T0),
-    (2, "2024-01-04 23:48:00", "BATTERY", "True", "true", "007", "0713", T0),
+    (2, "2025-10-05 17:20:30", "GAMBLING", "True", "true", "002", "0225", T0),
+    (2, "2025-10-05 17:20:30", "GAMBLING", "True", "true", "002", "0225", T0),
+    (2, "2025-10-05 17:20:30", "GAMBLING", "True", "true", "002", "0225", T0),
     # id 3: the newest version has no district, so the older complete one is kept.
-    (3, "02/01/2024 03:20:00 AM", "ROBBERY", "Y", None, "011", "1112", T0),
-    (3, "02/01/2024 03:20:00 AM", "ROBBERY", "true", "false", None, "1112", T0 + dt.timedelta(days=2)),
-    # id 4: unparseable time only.
-    (4, "not-a-date", "THEFT", "true", "false", "012", "1212", T0),
-    # id 5: blank category text is present, not missing; trailing space kept.
-    (5, "2024-03-21T21:10:00.000", "THEFT ", " true", "true", "", "0412", T0),
+    (3, "11/12/2025 12:40:00 PM", "BURGLARY", "Y", None, "024", "2411", T0),
+    (3, "11/12/2025 12:40:00 PM", "BURGLARY", "true", "false", None, "2411", T0 + dt.timedelta(days=2)),
+    # id 4: a newline after the time, so no accepted layout.
+    (4, "2025-09-30T06:01:00\n", "ARSON", "true", "false", "019", "1924", T0),
+    # id 5: blank district text is present, not missing; trailing space kept.
+    (5, "2025-12-24T00:00:00.000", "ARSON ", " true", "true", "", "1033", T0),
     # id 6: missing beat.
-    (6, "2024-04-10T08:45:00", "NARCOTICS", "true", "false", "001", None, T0),
+    (6, "2025-12-31T10:10:10", "GAMBLING", "true", "false", "010", None, T0),
 ]
 
 
@@ -65,10 +66,10 @@ def test_require_columns_lists_every_missing_column(spark):
 def test_clean_incidents_keeps_latest_complete_version(spark):
     clean = {r["id"]: r for r in clean_incidents(_raw(spark, ROWS)).collect()}
     assert sorted(clean) == ["1", "2", "3", "5"]
-    assert clean["1"]["primary_type"] == "BATTERY"
-    assert clean["2"]["arrest_label"] == 1.0 and clean["2"]["domestic_int"] == 1 and clean["2"]["hour"] == 23
-    assert clean["3"]["district"] == "011" and clean["3"]["arrest_label"] == 0.0 and clean["3"]["hour"] == 3
-    assert clean["5"]["primary_type"] == "THEFT " and clean["5"]["district"] == ""
+    assert clean["1"]["primary_type"] == "STALKING"
+    assert clean["2"]["arrest_label"] == 1.0 and clean["2"]["domestic_int"] == 1 and clean["2"]["hour"] == 17
+    assert clean["3"]["district"] == "024" and clean["3"]["arrest_label"] == 0.0 and clean["3"]["hour"] == 12
+    assert clean["5"]["primary_type"] == "ARSON " and clean["5"]["district"] == ""
     assert clean["5"]["arrest_label"] == 0.0
 
 

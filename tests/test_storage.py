@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import schema
+from blotter.operators.cleaning import clean_incidents
 from blotter.plans.storage import apply_updates, ensure_store, ingest_clean_store
 from blotter.sources import read_first_available, read_stored_incidents, write_partitioned, write_snapshot_csv
 
@@ -141,3 +142,39 @@ def test_report_csv_is_one_sorted_file(spark, scratch):
     with open(os.path.join(path, files[0])) as fh:
         lines = fh.read().splitlines()
     assert lines == ["year,primary_type,rank_in_year", "2025,B,1", "2025,A ,2", "2024,C,1", "2024,A,2"]
+
+
+def _files(store: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+
+
+def test_updates_that_change_nothing_rewrite_no_file(spark, scratch):
+    """Made-up incidents; one has an empty category, which must survive a merge."""
+    columns = "id long, date string, primary_type string, arrest string, domestic string, district string, beat string, updated_on timestamp"
+    day = lambda n: dt.datetime(2025, 3, n)
+    stored = [(1, "2025-02-01T10:00:00", "", "true", "false", "001", "0101", day(5)), (2, "2025-02-02T10:00:00", "ARSON", "true", "false", "001", "0101", day(5))]
+    store = os.path.join(scratch, "store")
+    write_partitioned(clean_incidents(spark.createDataFrame(stored, columns)), store)
+
+    def merge(*rows):
+        updates = spark.createDataFrame([(*r, "upsert") for r in rows], columns + ", op string")
+        return apply_updates(spark, store, updates, os.path.join(scratch, "audit"), os.path.join(scratch, "deletes"))
+
+    before = _files(store)
+    stale = (2, "2025-02-02T10:00:00", "ARSON", "false", "false", "001", "0101", day(1))
+    assert set(merge(stale, stored[0], stored[1]).values()) == {0}
+    assert _files(store) == before
+    assert merge((1, "2025-02-01T10:00:00", "", "false", "false", "001", "0101", day(9)))["updated"] == 1
+    assert {r.id: (r.primary_type, r.arrest) for r in read_stored_incidents(spark, store).collect()} == {"1": ("", "false"), "2": ("ARSON", "true")}
+    assert {f for f in before if "ARSON" in f} <= _files(store)
+
+
+def test_unreadable_deletes_fail_the_merge(spark, scratch):
+    columns = "id long, date string, primary_type string, arrest string, domestic string, district string, beat string, updated_on timestamp, op string"
+    store, deletes = os.path.join(scratch, "store"), os.path.join(scratch, "deletes")
+    ensure_store(spark, store)
+    os.makedirs(deletes)
+    with open(os.path.join(deletes, "part-0.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        apply_updates(spark, store, spark.createDataFrame([], columns), os.path.join(scratch, "audit"), deletes)
