@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.samples import LONGEST_TEXT, labelled_texts
+from blotter.llm.samples import labelled_texts
 from blotter.llm.shingles import Words, mix, slices
 
 #: Labelled texts of either class, and unlabelled texts, that the classifiers learn from at most.
-SAMPLE_PER_CLASS, UNLABELLED = 2000, 4000
+SAMPLE_PER_CLASS, UNLABELLED = 1000, 2000
 #: Rounds of exchange, and texts that each view labels per round and class at most.
 ROUNDS, TAUGHT = 5, 200
 #: Certainty from which a view teaches the other.
@@ -115,13 +115,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, metadata: list[str], per_c
     empty texts are scored as texts without words; null metadata is a value of its own. Without
     labels every score is 0.5. Repeated rows are scored alike; extra columns are ignored.
     """
-    sample = labelled_texts(docs, labels, "quality", per_class, *metadata)
-    drawn = docs.where(F.length("text").between(1, LONGEST_TEXT)).select("doc_id", "text", *metadata)
-    pool = drawn.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled).toArrow() if sample.num_rows else sample.select(["doc_id", "text", *metadata])
-    table = pa.concat_tables([sample.select(pool.column_names), pool.cast(sample.select(pool.column_names).schema)])
-    label = np.concatenate([sample.column("label").to_numpy(), np.full(pool.num_rows, -1)])
-    if sample.num_rows:
-        views = co_train(text_features(table.column("text").combine_chunks()), metadata_features(table, metadata), label)
+    sample = labelled_texts(docs, labels, "quality", per_class, *metadata, unlabelled=unlabelled)
+    label = sample.column("label").to_numpy()
+    if (label >= 0).any():
+        text = np.concatenate([text_features(x) for _, x in slices(sample.column("text").combine_chunks())])
+        views = co_train(text, metadata_features(sample, metadata), label)
     else:
         views = Views(np.zeros(10), np.zeros(1 + BUCKETS), np.zeros(3))
 
