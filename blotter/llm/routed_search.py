@@ -43,8 +43,8 @@ def _logits(vectors: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """For each vector the others with the largest inner products."""
     found = []
-    for start in range(0, len(vectors), 1024):
-        scores = vectors[start : start + 1024] @ vectors.T
+    for start in range(0, len(vectors), 256):
+        scores = vectors[start : start + 256] @ vectors.T
         scores[np.arange(len(scores)), start + np.arange(len(scores))] = -np.inf
         found.append(np.argpartition(-scores, neighbours - 1, axis=1)[:, :neighbours])
     return np.concatenate(found)
@@ -116,7 +116,8 @@ def approximate_neighbours(vectors: DataFrame, is_query, k: int, sample: int = S
     further parts where the likeliest ones hold fewer than ``k`` vectors.
     """
     rows = stored(usable(vectors, allow_zero=False), "search-vectors")
-    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
+    ids = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+    drawn = rows.join(F.broadcast(ids), "vec_id").orderBy("vec_id").select("vector").toArrow()
     if not drawn.num_rows:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     router = fit_router(matrix(drawn), parts, recall)
