@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from blotter.llm.storage import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs by a single edge on a node that itself hangs on none."""
+    ends = edges.select(F.explode(F.array(F.struct("node", F.lit(1).alias("hangs")), F.struct(F.col("to").alias("node"), F.lit(0).alias("hangs")))))
+    uses = ends.select("col.*").groupBy("node").agg(F.sum("hangs").alias("hung"), F.min("hangs").alias("least"))
+    return uses.where((F.col("hung") > 1) | ((F.col("hung") == 1) & (F.col("least") == 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of ``edges`` (columns ``a``, ``b``) with the smallest node it is connected to.
 
@@ -18,13 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     found = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct()
-    state = None
     while True:
         found = stored(found, "components")
-        now = found.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
+        if _are_stars(found):
             break
-        state = now
         both = found.union(found.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("least")).withColumn("least", F.least("node", "least"))
         larger = (

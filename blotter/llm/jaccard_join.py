@@ -282,7 +282,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rest = _candidates(groups.join(split, "group", "left_semi"), known, percent, every=True)
     more = stored(_links(texts, rest.join(pairs, ["a", "b"], "left_anti"), percent), "similar-pairs")
     if not more.isEmpty():
-        classes = connected_components(links.union(more))
+        classes = connected_components(classes.toDF("a", "b").union(more))
     members = keys.join(firsts, ["h1", "h2"]).select("doc_id", "first")
     return (
         members.join(sets.select(F.col("doc").alias("first"), F.col("size")), "first", "left")
