@@ -6,7 +6,7 @@ functions, so it stays inside whole-stage code generation.
 
 from blotter.functions.arithmetic import pct_change, ratio, ratio_or_zero
 from blotter.functions.flags import night_flag, truthy_flag, weekend_flag
-from blotter.functions.hashing import fast_uniform, poisson_weight, uniform
+from blotter.functions.hashing import fast_uniform, uniform
 from blotter.functions.parsing import INCIDENT_TIME_FORMATS, calendar_parts, parse_timestamp
 from blotter.functions.text import redact_paths
 
@@ -17,7 +17,6 @@ __all__ = [
     "night_flag",
     "parse_timestamp",
     "pct_change",
-    "poisson_weight",
     "ratio",
     "ratio_or_zero",
     "redact_paths",

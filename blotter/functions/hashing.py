@@ -7,8 +7,6 @@ sample. These draws hash the key instead, so every rerun agrees.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,30 +44,3 @@ def uniform_sql(key_sql: str, seed: int, salt: str) -> str:
         f"(('0x' || substr(md5('{seed}:{salt}:' || CAST({key_sql} AS VARCHAR)), 1, {_HEX_DIGITS}))::BIGINT"
         f" / {_SCALE!r})"
     )
-
-
-def _poisson_cutoffs(mean: float = 1.0, tail: float = 1e-12) -> list[float]:
-    """Cumulative Poisson(mean) probabilities P(X <= k) until the tail is negligible."""
-    cutoffs, total, k = [], 0.0, 0
-    while total < 1.0 - tail:
-        total += math.exp(-mean) * mean**k / math.factorial(k)
-        cutoffs.append(total)
-        k += 1
-    return cutoffs
-
-
-POISSON_ONE_CUTOFFS = _poisson_cutoffs()
-
-
-def poisson_weight(*keys: Column, seed: int) -> Column:
-    """A Poisson(1) count for each key tuple, by inverse CDF on a 53-bit hash.
-
-    Used for the Poisson bootstrap: every (row, replicate) pair gets an
-    independent multiplicity, so a resample never needs all rows in one task.
-    """
-    h = F.xxhash64(F.lit(seed), *keys)
-    u = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-    weight = F.lit(len(POISSON_ONE_CUTOFFS))
-    for k in range(len(POISSON_ONE_CUTOFFS) - 1, -1, -1):
-        weight = F.when(u < F.lit(POISSON_ONE_CUTOFFS[k]), F.lit(k)).otherwise(weight)
-    return weight

@@ -98,9 +98,9 @@ def incident_rejects(raw: DataFrame, key: str = "id", order: str = "updated_on")
 
     Complete rows are first counted per (id, version, input partition); the
     per-id decision runs on those counts, whose size per id is bounded by
-    versions times input partitions, and rows are regenerated from the counts
-    task by task. A group of copies holding a third of the feed is therefore
-    never gathered into one task.
+    versions times input partitions. The counts are then dealt out by input
+    partition, and rows are regenerated from them, so a group of copies holding
+    a third of the feed is written by as many tasks as read it.
     """
     parsed = parse_incidents(raw).select(key, order, "date", "date_ts", "primary_type", "district", "beat")
     bad_date = parsed.filter(F.col("date_ts").isNull()).select(
@@ -130,7 +130,8 @@ def incident_rejects(raw: DataFrame, key: str = "id", order: str = "updated_on")
             .otherwise(F.col("_n")),
         }
     ).filter(F.col("_emit") > 0)
-    regenerated = emitted.select(
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    regenerated = emitted.repartition(tasks, "_part", key, order).select(
         key, order, "date", "reason", F.explode(F.array_repeat(F.lit(0), F.col("_emit").cast("int"))).alias("_copy")
     ).drop("_copy")
     return bad_date.unionByName(missing).unionByName(regenerated)

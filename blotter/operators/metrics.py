@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions import poisson_weight, ratio, ratio_or_zero
+from blotter.functions import ratio, ratio_or_zero
 from blotter.schema import BASELINE_MODEL, TUNED_MODELS
 
 GROUP = ["run_id", "model_name", "split"]
@@ -129,10 +131,20 @@ def binary_metrics(
     )
 
 
+def _accuracy_bounds(replicates: int, ranks: Sequence[int], seed: int):
+    """Ranked accuracies of resamples, drawn from the number of rows and of right ones among them."""
+
+    @F.pandas_udf("array<double>")
+    def bounds(rows: pd.Series, right: pd.Series, key: pd.Series) -> pd.Series:
+        drawn = (np.sort(np.random.default_rng([seed, k % 2**63]).binomial(n, r / n, replicates)) / n for n, r, k in zip(rows, right, key, strict=True))
+        return pd.Series([[float(x[i - 1]) for i in ranks] for x in drawn], dtype=object)
+
+    return bounds
+
+
 def bootstrap_accuracy_ci(
     scored: DataFrame,
     group: Sequence[str] = ("run_id", "model_name"),
-    row_key: Sequence[str] = ("run_id", "incident_id"),
     label: str = "label",
     replicates: int = 100,
     seed: int = 42,
@@ -140,40 +152,21 @@ def bootstrap_accuracy_ci(
     upper_rank: int = 98,
     min_rows: int = 50,
 ) -> DataFrame:
-    """Percentile bootstrap interval of accuracy per group (Poisson bootstrap).
-
-    Each (row, replicate) pair gets a Poisson(1) multiplicity from a hash of
-    the seed, the row key and the replicate number, so reruns agree and
-    models scored on the same rows share resamples. Rows are expanded by
-    replicate inside the scan stage and partially aggregated there, so only
-    (group, replicate) sums are shuffled. The interval bounds are the
-    ``lower_rank``-th and ``upper_rank``-th smallest replicate accuracies;
-    both are null below ``min_rows`` rows.
+    """Percentile bootstrap interval of accuracy per group.
+
+    The number of right rows in a resample of n rows depends only on n and on the share of right
+    rows, and is binomial. So rows are counted once per group, and the resamples are drawn from
+    the counts, seeded by the group. The bounds are the ``lower_rank``-th and ``upper_rank``-th
+    smallest accuracies; both are null below ``min_rows`` rows.
     """
-    g = list(group)
-    correct = (F.col("prediction") == F.col(label)).cast("long")
-    base = scored.select(*g, *[F.col(k).alias(f"_k{i}") for i, k in enumerate(row_key)], correct.alias("_ok"))
-    point = base.groupBy(*g).agg(F.count(F.lit(1)).alias("test_rows"), F.avg("_ok").alias("accuracy"))
-    expanded = base.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    weight = poisson_weight(*[F.col(f"_k{i}") for i in range(len(row_key))], F.col("_rep"), seed=seed)
-    reps = (
-        expanded.withColumn("_w", weight)
-        .groupBy(*g, "_rep")
-        .agg(F.sum("_w").alias("_n"), F.sum(F.col("_w") * F.col("_ok")).alias("_hits"))
-        .withColumn("_acc", F.coalesce(ratio("_hits", "_n"), F.lit(0.0)))
-    )
-    ordered = reps.withColumn("_pos", F.row_number().over(Window.partitionBy(*g).orderBy("_acc", "_rep")))
-    bounds = ordered.groupBy(*g).agg(
-        F.max(F.when(F.col("_pos") == lower_rank, F.col("_acc"))).alias("ci_low"),
-        F.max(F.when(F.col("_pos") == upper_rank, F.col("_acc"))).alias("ci_high"),
+    counts = scored.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("prediction") == F.col(label)).alias("_right")
     )
+    drawn = _accuracy_bounds(replicates, (lower_rank, upper_rank), seed)("test_rows", "_right", F.xxhash64(*group))
     enough = F.col("test_rows") >= min_rows
-    return point.join(bounds, g, "left").select(
-        *g,
-        "test_rows",
-        "accuracy",
-        F.when(enough, F.col("ci_low")).alias("ci_low"),
-        F.when(enough, F.col("ci_high")).alias("ci_high"),
+    return counts.withColumn("_ci", drawn).select(
+        *group, "test_rows", ratio("_right", "test_rows").alias("accuracy"),
+        F.when(enough, F.col("_ci")[0]).alias("ci_low"), F.when(enough, F.col("_ci")[1]).alias("ci_high"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import metrics
+from blotter.operators import metrics, thresholds
 from blotter.sources import read_table
 
 PAIR = ["run_id", "model_name"]
@@ -41,11 +41,16 @@ def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bootstrap_accuracy_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """95% Poisson-bootstrap interval of test accuracy per run and model (100 seeded resamples)."""
+    """95% bootstrap interval of test accuracy per run and model (100 seeded resamples)."""
     test = predictions(spark, tables_dir).filter(F.col("split") == F.lit("test"))
     return metrics.bootstrap_accuracy_ci(test)
 
 
+def choose_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged model's decision threshold by validation F1, and what it gives on test rows."""
+    return thresholds.choose_thresholds(predictions(spark, tables_dir))
+
+
 def rank_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense rank of models by test AUC within each run."""
     return metrics.rank_models(test_aucs(predictions(spark, tables_dir))).select(*PAIR, "test_auc", "auc_rank")
@@ -187,3 +192,30 @@ SELECT p.run_id, p.model_name, COALESCE(r.pos, 0) AS test_positive_rows,
        COALESCE(r.weighted_recall * r.pos, 0.0) AS expected_gain, COALESCE(b.recall * r.pos, 0.0) AS positive_gain
 FROM pairs p LEFT JOIN r USING (run_id, model_name) LEFT JOIN b USING (run_id, model_name)
 """
+
+CHOOSE_THRESHOLDS_SQL = """
+WITH levels AS (
+  SELECT DISTINCT run_id, model_name, probability AS threshold FROM model_predictions WHERE split = 'val'
+), val AS (
+  SELECT l.*, 2.0::DOUBLE * count(*) FILTER (WHERE label = 1 AND probability >= threshold)
+              / (count(*) FILTER (WHERE label = 1) + count(*) FILTER (WHERE probability >= threshold)) AS val_f1
+  FROM levels AS l JOIN model_predictions AS p ON p.run_id = l.run_id AND p.model_name = l.model_name AND split = 'val'
+  GROUP BY ALL HAVING count(*) FILTER (WHERE label = 1) > 0
+), best AS (
+  SELECT * FROM val QUALIFY row_number() OVER (PARTITION BY run_id, model_name ORDER BY val_f1 DESC, threshold DESC) = 1
+), test AS (
+  SELECT run_id, model_name, threshold, val_f1, count(*) FILTER (WHERE split = 'test') AS n,
+         count(*) FILTER (WHERE split = 'test' AND label = 1)::DOUBLE AS pos,
+         count(*) FILTER (WHERE split = 'test' AND probability >= threshold)::DOUBLE AS called,
+         count(*) FILTER (WHERE split = 'test' AND probability >= threshold AND label = 1) AS hits,
+         count(*) FILTER (WHERE split = 'test' AND probability >= 0.5)::DOUBLE AS called_half,
+         count(*) FILTER (WHERE split = 'test' AND probability >= 0.5 AND label = 1) AS hits_half
+  FROM model_predictions LEFT JOIN best USING (run_id, model_name) GROUP BY ALL
+)
+SELECT run_id, model_name, threshold, val_f1,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(2 * hits / nullif(called + pos, 0), 0) END AS test_f1,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(hits / nullif(called, 0), 0) END AS test_precision,
+       CASE WHEN n > 0 AND threshold IS NOT NULL THEN COALESCE(hits / nullif(pos, 0), 0) END AS test_recall,
+       CASE WHEN n > 0 THEN COALESCE(2 * hits_half / nullif(called_half + pos, 0), 0) END AS test_f1_at_half
+FROM test
+"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +83,11 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean incident's feature vector as (id, slot, value) rows for its non-zero slots."""
     split_df = split_incidents(spark, tables_dir)
     model = feature_pipeline().fit(split_df.filter(F.col("split") == F.lit("train")))
-    dense = model.transform(split_df).select("id", vector_to_array("features").alias("v"))
-    exploded = dense.select("id", F.posexplode("v").alias("slot", "value"))
-    return exploded.filter(F.col("value") != F.lit(0.0)).select("id", F.col("slot").cast("int"), "value")
+    vectors = model.transform(split_df).select("id", F.unwrap_udt("features").alias("v"))
+    # A sparse vector lists its filled slots, so a row yields as many pairs as it has values.
+    slots = F.coalesce("v.indices", F.sequence(F.lit(0), F.size("v.values") - 1))
+    pairs = vectors.select("id", F.explode(F.arrays_zip(slots.alias("slot"), F.col("v.values").alias("value"))).alias("p"))
+    return pairs.select("id", "p.slot", "p.value").filter(F.col("value") != F.lit(0.0))
 
 
 def _fit_and_score(spark: SparkSession, tables_dir: str, model_name: str) -> DataFrame:
@@ -365,9 +366,7 @@ def build_model_report(
         reloaded = PipelineModel.load(saved[winner])
         test = split_df.filter(F.col("split") == F.lit("test"))
         scored_test = training.score(reloaded, test, keep=("id", F.col("arrest_label").alias("label")))
-        ci = metrics.bootstrap_accuracy_ci(
-            scored_test.withColumn("g", F.lit(1)), group=("g",), row_key=("id",)
-        ).first()
+        ci = metrics.bootstrap_accuracy_ci(scored_test.withColumn("g", F.lit(1)), group=("g",)).first()
         if ci is not None:
             ci_low, ci_high = ci["ci_low"], ci["ci_high"]
 

@@ -10,7 +10,6 @@ from blotter.functions import (
     night_flag,
     parse_timestamp,
     pct_change,
-    poisson_weight,
     redact_paths,
     truthy_flag,
     uniform,
@@ -90,9 +89,3 @@ def test_uniform_depends_only_on_key_seed_and_salt(spark):
     assert abs(sum(values) / len(values) - 0.5) < 0.05
     other = [r[0] for r in df.select(uniform("k", 42, "split")).collect()]
     assert values != other
-
-
-def test_poisson_weights_have_mean_and_variance_one(spark):
-    df = spark.range(20000).select(poisson_weight(F.col("id"), F.lit(3), seed=42).alias("w"))
-    stats = df.agg(F.avg("w"), F.var_pop("w")).first()
-    assert abs(stats[0] - 1.0) < 0.05 and abs(stats[1] - 1.0) < 0.08

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import dashboards, evaluation, feed_quality, ingest, modeling, reports, runs, storage, streams
+from blotter.plans import dashboards, evaluation, feed_quality, ingest, modeling, patterns, reports, runs, storage, streams
 from tests.compare import assert_same_rows, duck
 
-MODULES = [ingest, reports, evaluation, runs, dashboards, storage, modeling, streams, feed_quality]
+MODULES = [ingest, reports, evaluation, runs, dashboards, storage, modeling, streams, feed_quality, patterns]
 
 
 def _pairs():
