@@ -53,17 +53,13 @@ def drop_incomplete(df: DataFrame, fields: Sequence[str] = schema.COMPLETE_FIELD
 def latest_versions(df: DataFrame, key: str = "id", order: str = "updated_on") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Implemented as ``max(struct(order, ...rest))`` per key. The aggregate runs a
-    partial (map-side) step, so a key with millions of copies or versions is
-    reduced inside each task before the shuffle instead of landing whole in
-    one task. Ties on ``order`` resolve by the remaining columns, so the
-    result is deterministic.
+    Spark keeps only the first row per key within each task before it shuffles, so a key with
+    millions of copies or versions sends one row per task. Ties on ``order`` resolve by the
+    remaining columns, so the result is deterministic.
     """
     rest = [c for c in df.columns if c not in (key, order)]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in [order, *rest]]).select(
-        *df.columns
-    )
+    newest = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in [order, *rest]])
+    return df.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") == 1).drop("_place")
 
 
 def clean_incidents(

@@ -108,3 +108,15 @@ def test_latest_versions_is_idempotent_and_partition_independent(spark):
     once = latest_versions(raw)
     assert sorted(latest_versions(once).collect()) == sorted(once.collect())
     assert sorted(latest_versions(raw.repartition(5)).collect()) == sorted(once.collect())
+
+
+def test_copies_of_a_hot_id_are_reduced_before_the_shuffle(spark):
+    from blotter.operators.cleaning import latest_versions
+
+    df = spark.range(0, 20000, 1, 4).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 10).alias("id"), (F.col("id") % 100).alias("updated_on")
+    )
+    latest = latest_versions(df)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+    assert latest.where("id = 7").collect() == [(7, 99)]
