@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across documents: MinHash banding of paragraphs.
+"""Removal of passages that repeat across documents, wherever in a text they begin and end.
 
-Paragraphs (lines) that collide in a band are joined, compared by the exact Jaccard similarity of
-their word shingles, and clustered by connected components. The first paragraph of each cluster
-stays, in order of ``doc_id`` and position; the others are cut out of their documents.
+Texts are compared as sequences of words, so line ends do not matter. Minimum hashes of the words
+mark the same places in every copy of a passage. Around places that occur more than once, all word
+shingles are compared, which gives each repeat's exact words. The first occurrence stays, in order
+of ``doc_id`` and position; the others are cut out of their documents.
 """
 
 from __future__ import annotations
@@ -11,129 +12,185 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected_components
-from blotter.llm.shingles import mix, shingle_sets, slices, sums_between
-from blotter.llm.storage import stored
+from blotter.llm.shingles import WORDS, Words, mix, slices
 
-#: Paragraphs are copies from this Jaccard similarity on, in hundredths.
+#: A line is a copy as a whole if so many hundredths of its shingles repeat earlier ones. Every line
+#: that has this Jaccard similarity with an earlier line is.
 PERCENT = 80
-#: Shorter lines (in words) are headings, greetings and the like, and stay.
+#: Shorter repeats (in words) are headings, greetings and the like, and stay.
 LEAST_WORDS = 20
-#: Bands of ``ROWS`` minimum hashes each. Two paragraphs of similarity s collide in a band with a
-#: chance of 1 - (1 - s**ROWS)**BANDS: 99.8 % at 0.8, 2 % at 0.2.
-BANDS, ROWS = 12, 4
+#: Words compared on each side of a marked place; more than lie between the marks of an edited copy.
+REACH = 40
 
+_STEPS = np.random.default_rng(13).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ROWS = "value long, doc_id long, place long, again boolean"
 
-def _band_hashes(elements: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit value per paragraph (none empty) and band, equal where all its minimum hashes are."""
-    starts = np.append(0, ends[:-1])
-    low = (elements >> np.uint64(32)).astype(np.uint32)
-    factors = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    bands = np.zeros((len(ends), BANDS), np.uint64)
-    for i, factor in enumerate(factors):
-        turned = low * factor
-        least = np.minimum.reduceat(turned ^ (turned >> np.uint32(15)), starts)
-        bands[:, i // ROWS] = mix(bands[:, i // ROWS] + least, i)
-    return bands
 
+def _sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each place on; the last ``n - 1`` are not whole."""
+    rolled = np.zeros(len(words), np.uint64)
+    for i in range(n):
+        rolled[: max(0, len(words) - i)] += words[i:] * _STEPS[i]
+    return mix(rolled, n)
 
-def _paragraphs(least_words: int):
-    """Every paragraph of enough words, with the hash of its shingle set and its bands."""
-    least = max(1, least_words - 4)
+
+def _rows(values: np.ndarray, places: np.ndarray, ends: np.ndarray, batch: pa.RecordBatch, both: bool) -> pa.RecordBatch:
+    """Values with document and place: the word's number in the upper half, the text's checksum in the lower.
+
+    ``again`` marks values that the same text has before, with ``both`` also their first place. Only
+    the first place keeps the value, so a text adds one row to a common value.
+    """
+    owner = np.searchsorted(ends, places, "right")
+    number = places - np.append(0, ends)[owner]
+    values = values[places]
+    _, first, which, counts = np.unique(mix(values + mix(owner.astype(np.uint64))), return_index=True, return_inverse=True, return_counts=True)
+    later = np.ones(len(places), bool)
+    later[first] = False
+    texts, ids = batch.column("version").to_numpy()[owner], batch.column("doc_id").to_numpy()[owner]
+    places = number << 32 | texts
+    values = np.where(later, mix(places.astype(np.uint64) + mix(ids.astype(np.uint64)), 3), values)
+    again = counts[which] > 1 if both else later
+    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(ids), pa.array(places), pa.array(again)], ["value", "doc_id", "place", "again"])
+
+
+def _marks(least_words: int):
+    """Places with the least hash of a window; equal runs of ``least_words`` - 1 words share at least one."""
+    size = max(1, min(9, least_words // 2))
+    window = least_words - size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column("text")):
-                lines = [x.split("\n") for x in texts.to_pylist()]
-                counts = [len(x) for x in lines]
-                ids = np.repeat(batch.column("doc_id").slice(start, len(texts)).to_numpy(), counts)
-                places = np.concatenate([np.arange(n) for n in counts])
-                flat = [x for own in lines for x in own]
-                long = np.array([x.count(" ") + x.count("\t") + 1 >= least_words for x in flat])
-                elements, ends = shingle_sets(pa.array([x for x, ok in zip(flat, long, strict=True) if ok], pa.large_string()))
-                sizes = np.diff(ends, prepend=0)
-                words = sizes >= min(least, 5)
-                kept = np.repeat(words, sizes)
-                elements, ends = elements[kept], np.cumsum(sizes[words])
-                if not len(ends):
+                found = Words(texts)
+                values = _sequences(found.hashes(found.starts, found.stops), size)
+                if len(values) < window:
                     continue
-                bands = _band_hashes(elements, ends)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[long][words]),
-                        pa.array(places[long][words], pa.int32()),
-                        pa.array(sums_between(mix(elements, 8), ends).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(ends) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64))),
-                    ],
-                    ["doc_id", "place", "print", "bands"],
-                )
+                first = np.arange(len(values) - window + 1)
+                left = found.ends[np.searchsorted(found.ends, first, "right")] - first
+                first = first[left >= least_words - 1]
+                least = np.lib.stride_tricks.sliding_window_view(values, window)[first].argmin(axis=1)
+                yield _rows(values, np.unique(first + least), found.ends, batch.slice(start, len(texts)), both=True)
 
     return run
 
 
-def _verified(percent: int):
+def _shingles_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shingles within reach of the marked places of each text."""
+    for batch in batches:
+        for start, texts in slices(batch.column("text")):
+            own = batch.slice(start, len(texts))
+            found = Words(texts)
+            values = _sequences(found.hashes(found.starts, found.stops), WORDS)
+            begins = np.append(0, found.ends[:-1])
+            marks = own.column("marks")
+            at = marks.flatten().to_numpy() + np.repeat(begins, marks.value_lengths().to_numpy())
+            owner = np.searchsorted(found.ends, at, "right")
+            change = np.zeros(len(values) + 1, np.int64)
+            np.add.at(change, np.maximum(at - REACH, begins[owner]), 1)
+            np.add.at(change, np.maximum(np.minimum(at + REACH, found.ends[owner] - WORDS + 1), begins[owner]), -1)
+            yield _rows(values, np.flatnonzero(np.cumsum(change[:-1]) > 0), found.ends, own, both=False)
+
+
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """Start and stop of each run of true flags."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8))).reshape(-1, 2)
+
+
+def _repeats(shingles: np.ndarray, n_words: int, lines: np.ndarray, percent: int, least_words: int) -> np.ndarray:
+    """Start and stop, in words, of the repeats of a text.
+
+    ``shingles`` are the places of repeated shingles, ``lines`` the first word of each line. A few
+    other words between two repeated runs count as an edit and belong to the repeat if they are few
+    against the shorter run. At least one run has to be long.
+    """
+    again = np.zeros(n_words, bool)
+    again[shingles] = True
+    same = np.convolve(again, np.ones(WORDS, int))[:n_words] > 0
+    runs = _runs(same)
+    sizes = runs[:, 1] - runs[:, 0]
+    gaps = runs[1:, 0] - runs[:-1, 1]
+    apart = 100 * gaps > (100 - percent) * np.minimum(sizes[1:], sizes[:-1])
+    first = np.flatnonzero(np.append(True, apart))
+    last = np.append(first[1:], len(runs)) - 1
+    whole = np.maximum.reduceat(sizes, first) >= least_words - 1
+    cut = np.zeros(n_words, bool)
+    for start, stop in zip(runs[first[whole], 0], runs[last[whole], 1], strict=True):
+        cut[start:stop] = stop - start >= least_words
+    long = runs[sizes >= least_words - 1]
+    for start, stop in zip(lines, np.append(lines[1:], n_words), strict=True):
+        if stop - start >= least_words and 100 * again[start : stop - WORDS + 1].sum() >= percent * (stop - start - WORDS + 1):
+            if (np.minimum(long[:, 1], stop) - np.maximum(long[:, 0], start) >= least_words - 1).any():
+                cut[start:stop] = True
+    return _runs(cut)
+
+
+def _cut(text: bytes, shingles: np.ndarray, percent: int, least_words: int) -> tuple[bytes, list[dict]]:
+    """A text without its repeats, and where they were, in characters."""
+    found = Words(pa.array([text], pa.binary()))
+    starts, stops = found.starts, found.stops
+    breaks = np.cumsum(np.frombuffer(text, np.uint8) == 0x0A)
+    line = breaks[starts]
+    kept, places, done, chars = [], [], 0, 0
+    for a, b in _repeats(shingles, len(starts), np.flatnonzero(np.diff(line, prepend=-1)), percent, least_words):
+        start, stop = starts[a], starts[b] if b < len(starts) else len(text)
+        # One of the two gaps around the repeat stays: the one with a line end, if any.
+        if a and (b == len(starts) or (line[b] > line[b - 1] and line[a] == line[a - 1])):
+            start, stop = stops[a - 1], stops[b - 1]
+        kept.append(text[done:start])
+        before = chars + len(kept[-1].decode())
+        chars = before + len(text[start:stop].decode())
+        places.append({"start": before, "stop": chars})
+        done = stop
+    return b"".join([*kept, text[done:]]), places
+
+
+def _without_repeats(names: list[str], percent: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column("text_a")):
-                rows = batch.slice(start, len(texts))
-                own, ends = shingle_sets(texts)
-                other, stops = shingle_sets(rows.column("text_b"))
-                linked = []
-                for i in range(len(texts)):
-                    x, y = own[ends[i - 1] if i else 0 : ends[i]], other[stops[i - 1] if i else 0 : stops[i]]
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            texts, repeats = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_repeats")
+            places: list[list[dict]] = [[] for _ in texts]
+            for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
+                texts[i], places[i] = _cut(texts[i], repeats[int(i)].values.to_numpy(), percent, least_words)
+            made = {
+                "text": pa.array(texts, pa.binary()).cast(batch.column("text").type),
+                "cut_passages": pa.array(places, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))),
+            }
+            yield pa.RecordBatch.from_arrays([made[x] if x in made else batch.column(x) for x in names], names)
 
     return run
 
 
-def repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Paragraphs of ``docs`` (``doc_id`` long, ``text``) that repeat an earlier one.
-
-    Returns ``doc_id``, ``place`` (from 0, of the text split at newlines) and the place that stays:
-    ``kept_doc_id`` and ``kept_place``. Null texts have no paragraphs; rows without ``doc_id`` and
-    extra columns are ignored; repeated rows count once.
-    """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = stored(texts.mapInArrow(_paragraphs(least_words), "doc_id long, place int, print long, bands array<long>"), "paragraphs")
-    spot = F.struct("doc_id", "place")
-    # Equal shingle sets are one paragraph from here on, so a hot passage costs one row.
-    firsts = stored(found.groupBy("print").agg(F.min(F.struct(spot.alias("spot"), "bands")).alias("x")).select("print", "x.spot", "x.bands"), "distinct-paragraphs")
-    bands = firsts.select("spot", F.posexplode("bands").alias("band", "value"))
-    heads = bands.groupBy("band", "value").agg(F.min("spot").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = stored(bands.join(heads, ["band", "value"]).where("a != spot").select("a", F.col("spot").alias("b")).distinct(), "paragraph-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    lines = (
-        texts.join(wanted.groupBy(F.col("a.doc_id").alias("doc_id")).agg(F.collect_set("a.place").alias("places")), "doc_id")
-        .select("doc_id", "places", F.split("text", "\n").alias("lines"))
-        .select("doc_id", F.explode("places").alias("place"), "lines")
-        .select(spot.alias("spot"), F.get("lines", F.col("place")).alias("line"))
-    )
-    lines = stored(lines.groupBy("spot").agg(F.min("line").alias("line")), "paragraph-texts")
-    both = pairs.join(lines.toDF("a", "text_a"), "a").join(lines.toDF("b", "text_b"), "b")
-    kind = "struct<doc_id:bigint,place:int>"
-    clusters = connected_components(both.mapInArrow(_verified(percent), f"a {kind}, b {kind}"))
-    kept = firsts.select("print", "spot").join(clusters.withColumnRenamed("node", "spot"), "spot", "left").select("print", F.coalesce("component", "spot").alias("kept"))
-    return (
-        found.select("print", "doc_id", "place").distinct().join(kept, "print").where(spot != F.col("kept"))
-        .select("doc_id", "place", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place"))
-    )
+def _by_text(rows: DataFrame, name: str) -> DataFrame:
+    """The word numbers of ``rows``, gathered per text."""
+    version = F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("version")
+    return rows.groupBy("doc_id", version).agg(F.collect_set(F.shiftright("place", 32)).alias(name))
 
 
 def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with its columns, repeated passages cut out of ``text``, and ``cut_passages``, their places.
+    """``docs`` (``doc_id``, ``text``) with its columns, repeats cut out of ``text``, and ``cut_passages``.
 
-    Texts without repeats stay as they are, null texts too. A text that consists of repeats only
-    becomes empty.
+    A repeat is a run of ``least_words`` (at least 6) or more words that stands earlier, in a
+    document with a smaller ``doc_id`` or before it in the same text, edits of a few words included.
+    ``cut_passages`` has the ``start`` and ``stop`` of each cut in characters of the text before.
+    Texts without repeats stay as they are, null texts and rows without ``doc_id`` too. A text that
+    consists of repeats only becomes empty. Repeated rows count once.
     """
-    cuts = repeated_passages(docs, percent, least_words).groupBy(F.col("doc_id").alias("_cut_id")).agg(F.sort_array(F.collect_set("place")).alias("cut_passages"))
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("cut_passages", i))
-    return (
-        docs.drop("cut_passages").join(cuts, F.col("doc_id") == F.col("_cut_id"), "left").drop("_cut_id")
-        .withColumn("text", F.when(F.col("cut_passages").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-        .withColumn("cut_passages", F.coalesce("cut_passages", F.array().cast("array<int>")))
-    )
+    version = F.crc32(F.col("text").cast("binary"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), version.alias("version"))
+    same = Window.partitionBy("value")
+    marks = texts.mapInArrow(_marks(least_words), _ROWS).withColumn("n", F.count("*").over(same)).where("n > 1 OR again")
+    near = texts.join(_by_text(marks, "marks"), ["doc_id", "version"])
+    shingles = near.mapInArrow(_shingles_near, _ROWS).withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR again")
+    repeats = _by_text(shingles, "_repeats").toDF("_id", "_version", "_repeats")
+    docs = docs.drop("cut_passages")
+    made = docs.withColumn("cut_passages", F.lit(None).cast("array<struct<start:int,stop:int>>"))
+    joined = docs.join(repeats, (F.col("doc_id") == F.col("_id")) & (version == F.col("_version")), "left").drop("_id", "_version")
+    return joined.mapInArrow(_without_repeats(made.columns, percent, least_words), made.schema)
+
+
+def repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The passages that :func:`without_repeated_passages` cuts: ``doc_id``, ``start`` and ``stop`` in characters."""
+    return without_repeated_passages(docs, percent, least_words).select("doc_id", F.explode("cut_passages").alias("cut")).select("doc_id", "cut.*").distinct()

@@ -77,3 +77,35 @@ def test_passages_are_cut_from_all_but_the_first_document(documents):
     assert found[6].text == own[3]
     assert found[0].component == "x"
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def _words(draw: random.Random, n: int) -> list[str]:
+    return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+
+def test_passages_inside_lines_are_cut_to_the_word(documents):
+    draw = random.Random(6)
+    passage, own = _words(draw, 50), [" ".join(_words(draw, 30)) for _ in range(6)]
+    whole, broken = " ".join(passage), " ".join(passage[:25]) + "\n" + " ".join(passage[25:])
+    docs = documents(f"{own[0]} {whole} {own[1]}", f"{own[2]} é {whole} {own[3]}", f"{own[4]} {broken}\n{own[5]}")
+    found = [r.text for r in without_repeated_passages(docs).orderBy("doc_id").collect()]
+    assert found == [f"{own[0]} {whole} {own[1]}", f"{own[2]} é {own[3]}", f"{own[4]}\n{own[5]}"]
+    cut = {r.doc_id: (r.start, r.stop) for r in repeated_passages(docs).collect()}
+    assert cut[1] == (len(own[2]) + 3, len(own[2]) + 3 + len(whole) + 1)
+
+
+def _runs_of_twenty(text: str) -> set[tuple]:
+    words = text.split()
+    return {tuple(words[i : i + 20]) for i in range(len(words) - 19)}
+
+
+def test_no_run_of_twenty_words_is_left_twice(documents):
+    draw = random.Random(8)
+    pool, texts = [_words(draw, 90) for _ in range(5)], []
+    for _ in range(40):
+        start, size = draw.randrange(60), draw.randrange(15, 31)
+        texts.append(" ".join([*_words(draw, draw.randrange(40)), *draw.choice(pool)[start : start + size], *_words(draw, draw.randrange(40))]))
+    seen: set[tuple] = set()
+    for r in without_repeated_passages(documents(*texts)).orderBy("doc_id").collect():
+        assert not _runs_of_twenty(r.text) & seen
+        seen |= _runs_of_twenty(texts[r.doc_id])
