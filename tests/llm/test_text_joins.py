@@ -109,3 +109,17 @@ def test_no_run_of_twenty_words_is_left_twice(documents):
     for r in without_repeated_passages(documents(*texts)).orderBy("doc_id").collect():
         assert not _runs_of_twenty(r.text) & seen
         seen |= _runs_of_twenty(texts[r.doc_id])
+
+
+def test_every_edited_copy_of_a_line_is_cut(documents):
+    draw = random.Random(9)
+    base, texts = _words(draw, 60), []
+    for _ in range(300):
+        line = list(base)
+        for i in draw.sample(range(60), draw.randrange(1, 4)):
+            line[i] = _words(draw, 1)[0]
+        texts.append(" ".join(line))
+    left = {r.doc_id for r in without_repeated_passages(documents(*texts)).where("text != ''").collect()}
+    sets = [_shingles(x) for x in texts]
+    copies = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    assert len(copies) > 50 and not left & copies
