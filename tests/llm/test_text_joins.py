@@ -123,3 +123,12 @@ def test_every_edited_copy_of_a_line_is_cut(documents):
     sets = [_shingles(x) for x in texts]
     copies = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
     assert len(copies) > 50 and not left & copies
+
+
+def test_passages_of_short_lines_are_cut(documents):
+    draw = random.Random(10)
+    verse = "\n".join(" ".join(_words(draw, 6)) for _ in range(9))
+    own = [" ".join(_words(draw, 12)) for _ in range(4)]
+    docs = documents(f"{own[0]}\n{verse}\n{own[1]}", f"{own[2]}\n{verse}\n{own[3]}")
+    found = [r.text for r in without_repeated_passages(docs).orderBy("doc_id").collect()]
+    assert found == [f"{own[0]}\n{verse}\n{own[1]}", f"{own[2]}\n{own[3]}"]
