@@ -2,7 +2,8 @@
 
 Every entity gets a surrogate drawn with a secret key: the same entity the same one everywhere,
 different entities different ones. Surrogates keep the type, the format and, for names, gender and
-script.
+script. First names and surnames are entities of their own. Once a title gives a person away, every
+mention of the name's parts in the same text is replaced, so a text stays coherent.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ TITLES = {
     ("m", "latin"): ["Mr", "Monsieur", "Herr", "Señor", "Sr"],
     ("f", "cyrillic"): ["Госпожа", "Г-жа"],
     ("m", "cyrillic"): ["Господин", "Г-н"],
+    ("any", "latin"): ["Dr", "Prof", "Professor"],
+    ("any", "cyrillic"): ["Доктор", "Профессор"],
 }
 #: First names of surrogates.
 FIRST_NAMES = {
@@ -28,12 +31,19 @@ FIRST_NAMES = {
     ("m", "latin"): ["Adam", "Daniel", "Felix", "Leo", "Martin", "Oscar", "Simon", "Victor"],
     ("f", "cyrillic"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"],
     ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Денис", "Иван", "Олег", "Павел", "Роман"],
+    ("any", "latin"): ["Alex", "Chris", "Jo", "Kim", "Robin", "Sam"],
+    ("any", "cyrillic"): ["Валя", "Женя", "Саша", "Шура"],
 }
 #: Syllables that surnames of surrogates are made of.
 SYLLABLES = {"latin": ["ba", "den", "fi", "gor", "kel", "lo", "mar", "nis"], "cyrillic": ["ба", "ден", "фи", "гор", "кел", "ло", "мар", "нис"]}
 
-_NAME_PART = r"\p{Lu}[\p{L}'’-]*+"
 _TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + ")"
+#: A capitalized word without the 's of a genitive.
+_WORD = r"\p{Lu}\p{L}*+(?:['’-](?!s(?!\p{L}))\p{L}++)*+"
+_NAME_PART = rf"(?!{_TITLE}(?!\p{{L}})|\p{{Lu}}\.){_WORD}"
+#: Initials between title and name.
+_INITIALS = r"(?:\p{Lu}\.\s){0,2}"
+_WORDS = rf"(?<![\p{{L}}\d]){_WORD}(?:\s{_WORD})*+"
 #: What counts as an entity. The first pattern that fits at a place of a text decides.
 PATTERNS = {
     "e-mail address": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]*+(?:\.[A-Za-z0-9-]++)+",
@@ -42,7 +52,7 @@ PATTERNS = {
     "phone number": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card number": r"(?<!\d)(?:\d{13,19}|\d{4} \d{4} \d{4} \d{1,7}|\d{4}-\d{4}-\d{4}-\d{1,7})(?!\d)",
     "social security number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name after a title": rf"(?<=(?<!\p{{L}}){_TITLE}\.?\s){_NAME_PART}(?:\s{_NAME_PART})?",
+    "name after a title": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){_TITLE}\.?\s{_INITIALS}){_NAME_PART}(?:\s{_NAME_PART}){{0,2}}",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: A cheap test that every text with an entity passes: digits, @, = or a title before a capital letter.
@@ -84,21 +94,46 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     # The domain decides, too: the same mailbox of two domains is two entities.
     made = F.when(kind == "email", F.concat(mailbox, F.lit("@mail"), _draw(key, attempt, entity, 0, 1000).cast("string"), F.lit(".example.com")))
     made = made.when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets))
+    syllables = {script: F.concat(*[pick(choices, i) for i in range(4 + attempt)]) for script, choices in SYLLABLES.items()}
+    for script, surname in syllables.items():
+        made = made.when(kind == f"surname {script}", F.initcap(surname))
     for (gender, script), first in FIRST_NAMES.items():
-        surname = F.initcap(F.concat(*[pick(SYLLABLES[script], i) for i in range(4 + attempt)]))
-        name = F.when(entity.rlike(r"\s"), F.concat_ws(" ", pick(first, -1), surname)).otherwise(surname)
-        made = made.when(kind == f"{gender} {script}", name)
+        # The list is short: later draws put syllables before a name, whose ending tells the gender.
+        name = F.initcap(F.concat(syllables[script], F.lower(pick(first, -1)))) if attempt else pick(first, -1)
+        made = made.when(kind == f"name {gender} {script}", name)
     return made.otherwise(F.concat(F.regexp_extract(entity, _FIXED, 0), _same_format(F.regexp_replace(entity, _FIXED, ""), key, attempt)))
 
 
 def _kind(entity: Column, before: Column) -> Column:
     """How to draw a surrogate for an entity; ``before`` is the text in front of it."""
     kind = F.when(entity.contains("@"), "email").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+    is_name, further = entity.rlike(rf"^{_WORD}(?:\s{_WORD})*$"), "|".join(t for (gender, _), titles in TITLES.items() if gender == "any" for t in titles)
     for (gender, script), titles in TITLES.items():
-        kind = kind.when(before.rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.?\s$"), f"{gender} {script}")
+        before_name = rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.?\s(?:(?:{further})\.?\s){{0,3}}{_INITIALS}$"
+        kind = kind.when(is_name & before.rlike(before_name), f"name {gender} {script}")
     return kind.otherwise("code")
 
 
+def _parts(places: DataFrame) -> DataFrame:
+    """``places`` with a row for each part of a name; the last part is the surname."""
+    parts = F.when(F.col("kind").startswith("name "), F.split("entity", r"\s")).otherwise(F.array("entity"))
+    is_last = F.col("kind").startswith("name ") & (F.col("i") == F.size("parts") - 1)
+    kind = F.when(is_last, F.concat(F.lit("surname "), F.substring_index("kind", " ", -1))).otherwise(F.col("kind"))
+    return places.withColumn("parts", parts).select("text_key", "kind", "parts", F.posexplode("parts").alias("i", "entity")).select("text_key", "entity", kind.alias("kind"))
+
+
+def _renamed(words: Column) -> Column:
+    """Capitalized words with the parts of known names replaced."""
+    return F.array_join(F.transform(F.split(words, r"(?<=\s)|(?=\s)"), lambda x: F.coalesce(F.element_at("names", x), x)), "")
+
+
+def _with_mentions_renamed(text: Column) -> Column:
+    """The text between entities with all further mentions of known names replaced."""
+    words = F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))
+    pieces = F.transform(F.split(text, _WORDS), lambda part, i: F.concat(part, F.coalesce(_renamed(F.get(words, i)), F.lit(""))))
+    return F.when(F.size("names") > 0, F.array_join(pieces, "")).otherwise(text)
+
+
 def surrogate_map(found: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for every distinct ``entity`` of ``found`` (``entity``, ``kind``).
 
@@ -132,13 +167,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("entities"), F.split("text", ENTITY).alias("between"),
     )
     places = dirty.select("text_key", F.posexplode("entities").alias("i", "entity"), "between").select(
-        "text_key", "entity", _kind(F.col("entity"), F.substring(F.get("between", F.col("i")), -12, 12)).alias("kind")
+        "text_key", "entity", _kind(F.col("entity"), F.substring(F.get("between", F.col("i")), -60, 60)).alias("kind")
+    )
+    places = stored(_parts(places).distinct(), "entity-places")
+    pairs = places.groupBy("text_key", "entity").agg(F.max(F.col("kind").rlike("^(sur)?name ")).alias("is_name")).join(surrogate_map(places, key), "entity")
+    pair = F.struct("entity", "surrogate")
+    known = pairs.groupBy("text_key").agg(
+        F.map_from_entries(F.collect_list(pair)).alias("known"), F.map_from_entries(F.collect_list(F.when(F.col("is_name"), pair))).alias("names")
     )
-    places = stored(places.distinct(), "entity-places")
-    pairs = places.select("text_key", "entity").distinct().join(surrogate_map(places, key), "entity")
-    known = pairs.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("known"))
-    pieces = F.transform("between", lambda part, i: F.concat(part, F.coalesce(F.element_at("known", F.get("entities", i)), F.lit(""))))
-    done = dirty.join(known, "text_key").select(
-        *[F.array_join(pieces, "").alias("text") if x == "text" else F.col("row")[x].alias(x) for x in names], F.size("entities").alias("replaced")
+
+    def replaced(part: Column, i: Column) -> Column:
+        entity = F.get("entities", i)
+        return F.concat(_with_mentions_renamed(part), F.coalesce(F.element_at("known", entity), _renamed(entity), F.lit("")))
+
+    pieces = F.transform("between", replaced)
+    found = F.flatten(F.transform("between", lambda part: F.regexp_extract_all(part, F.lit(_WORDS), F.lit(0))))
+    mentions = F.when(F.size("names") > 0, F.size(F.filter(found, lambda words: _renamed(words) != words))).otherwise(0)
+    return clean.unionByName(
+        dirty.join(known, "text_key").select(
+            *[F.array_join(pieces, "").alias("text") if x == "text" else F.col("row")[x].alias(x) for x in names],
+            (F.size("entities") + mentions).alias("replaced"),
+        )
     )
-    return clean.unionByName(done)

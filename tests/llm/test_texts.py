@@ -104,3 +104,19 @@ def test_surrogates_of_many_short_entities_stay_distinct(documents):
     texts = [f"a{i}@x.example" for i in range(10)] + [f"b{i}@x.example" for i in range(10)] + [f"password={i:02d}" for i in range(40)]
     found = [r.text for r in replace_personal_data(documents(*texts), "key").collect()]
     assert len(set(found)) == len(texts) and not set(found) & set(texts)
+
+
+def test_all_mentions_of_a_titled_name_get_the_same_surrogates(documents):
+    # Made-up persons.
+    texts = ["Mr Daniel Baker called. Daniel Baker left; Mr Baker wrote. Baker's dog", "Frau Dr. Eva Maria Kern and Prof. J. Weber: Weber, Eva", "Daniel met a baker. a@b.example"]
+    texts += [f"Dr {x}{y}o Baker" for x in "BCDFGHKLMN" for y in "aeiou"]
+    rows = replace_personal_data(documents(*texts), "key").orderBy("doc_id").collect()
+    first, last = rows[0].text.split()[1:3]
+    assert rows[0].text == f"Mr {first} {last} called. {first} {last} left; Mr {last} wrote. {last}'s dog"
+    assert not {first, last} & {"Daniel", "Baker"} and rows[0].replaced == 4
+    words = rows[1].text.split()
+    assert words[:2] == ["Frau", "Dr."] and words[5:8] == ["and", "Prof.", "J."]
+    assert words[8] == words[9].replace(",", ":") and words[10] == words[2]
+    assert not {"Eva", "Maria", "Kern", "Weber"} & set(words)
+    assert rows[2].text.startswith("Daniel met a baker. ")
+    assert all(r.text.split()[2] == last for r in rows[3:]) and len({r.text for r in rows[3:]}) == 50
