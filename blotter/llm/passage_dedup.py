@@ -80,6 +80,7 @@ def _marks(least_words: int):
 def _shingles_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All shingles within reach of the marked places of each text."""
     for batch in batches:
+        batch = batch.filter(batch.column("_marks").is_valid()).select(["_id", "_version", "text", "_marks"]).rename_columns(["doc_id", "version", "text", "marks"])
         for start, texts in slices(batch.column("text")):
             own = batch.slice(start, len(texts))
             found = Words(texts)
@@ -182,12 +183,14 @@ def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_wor
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), version.alias("version"))
     same = Window.partitionBy("value")
     marks = texts.mapInArrow(_marks(least_words), _ROWS).withColumn("n", F.count("*").over(same)).where("n > 1 OR again")
-    near = texts.join(_by_text(marks, "marks"), ["doc_id", "version"])
-    shingles = near.mapInArrow(_shingles_near, _ROWS).withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR again")
-    repeats = _by_text(shingles, "_repeats").toDF("_id", "_version", "_repeats")
+    # Both joins have the same left side, so the texts are shuffled once.
     docs = docs.drop("cut_passages")
+    keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_version", version)
+    near = keyed.join(_by_text(marks, "_marks").toDF("_mark_id", "_mark_version", "_marks"), (F.col("_id") == F.col("_mark_id")) & (F.col("_version") == F.col("_mark_version")), "left")
+    shingles = near.mapInArrow(_shingles_near, _ROWS).withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR again")
+    repeats = _by_text(shingles, "_repeats").toDF("_cut_id", "_cut_version", "_repeats")
     made = docs.withColumn("cut_passages", F.lit(None).cast("array<struct<start:int,stop:int>>"))
-    joined = docs.join(repeats, (F.col("doc_id") == F.col("_id")) & (version == F.col("_version")), "left").drop("_id", "_version")
+    joined = keyed.join(repeats, (F.col("_id") == F.col("_cut_id")) & (F.col("_version") == F.col("_cut_version")), "left")
     return joined.mapInArrow(_without_repeats(made.columns, percent, least_words), made.schema)
 
 
