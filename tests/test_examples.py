@@ -91,7 +91,7 @@ def test_plans_stay_in_the_jvm_and_broadcast_the_dimension(spark, tiny):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     dedupe = _plan(incidents)
-    assert "partial_max" in dedupe  # map-side partial aggregation before the shuffle
+    assert dedupe.index("WindowGroupLimit") < dedupe.index("Exchange")  # one row per id and task is shuffled
 
 
 def test_overall_quality_has_one_row_on_empty_input(spark, example):
