@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.exact_search import exact_top_k
+from blotter.llm.fingerprint_trees import near_copies
 from blotter.llm.jaccard_join import similar_documents
+from blotter.llm.merkle_manifest import digest_of, folded, merkle_manifest
 from blotter.llm.packing import pack_documents
 from blotter.llm.passage_dedup import without_repeated_passages
 from blotter.llm.piece_encoding import decode_pieces, encode_pieces
 from blotter.llm.quality import score_quality
 from blotter.llm.routed_search import approximate_neighbours
+from blotter.llm.spelling_variants import LOSS, spelling_variants, word_counts
 from blotter.llm.surrogates import replace_personal_data
 from blotter.llm.toxicity import score_toxicity
 from blotter.sources.tables import read_table
@@ -84,3 +87,26 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = vocabulary("piece_bpe_32k.model")
     decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
     return decoded.select("doc_id", "part", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.length("text").alias("n_chars"), F.crc32("text").alias("text_crc32"))
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its class of near copies."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest and proof of every document, checked against copies of which half lost their line ends."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", digest_of(*values, F.col("text")).alias("leaf"), digest_of(*values, text).alias("found"))
+    proved = merkle_manifest(leaves).withColumn("folded_root", folded(F.col("found"), F.col("proof"), F.col("turns")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their usual spelling; a few words lose a letter first."""
+    return spelling_variants(word_counts(read_table(spark, tables_dir, "documents"), loss=LOSS))
