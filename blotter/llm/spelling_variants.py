@@ -13,13 +13,17 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations, count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.shingles import mix
 from blotter.llm.storage import stored, task_count
 
 #: Shortest word in letters, and the least number of its occurrences.
@@ -29,9 +33,9 @@ RATIO = 5
 #: One letter in about so many words is lost, as a reader or scanner loses letters.
 LOSS = 199
 #: Cells for words of equal length, of which two are left out, and of neighbouring lengths, of which one is.
-REPLACED, INSERTED = (6, 2), (4, 1)
+REPLACED, INSERTED = (5, 2), (3, 1)
 #: Words with a common signature from which on it is told apart by halves of the words, too.
-MANY = 256
+MANY = 8
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 1_000_000
 
@@ -47,10 +51,10 @@ def _counts(loss: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 # Bytes are lower-cased from A to Z only.
-                found = Counter(_WORDS.findall((text.as_py() or "").encode().lower().decode()))
-                start = zlib.crc32(b"%d:" % doc_id.as_py()) if loss and doc_id.is_valid else None
+                found = Counter(_WORDS.findall(text.as_buffer().to_pybytes().lower().decode()))
+                start = None if doc_id is None or not loss else zlib.crc32(b"%d:" % doc_id)
                 for word, n in found.items():
                     if start is not None:
                         drawn = zlib.crc32(word.encode(), start)
@@ -77,28 +81,39 @@ def word_counts(docs: DataFrame, loss: int = 0) -> DataFrame:
     return texts.mapInArrow(_counts(loss), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _signatures(word: str, cells: int, left_out: int, size: int) -> Iterator[int]:
-    """Signatures of a word among words of up to ``size`` letters."""
-    sums, seen = [0] * cells, Counter()
-    for letter in word:
-        seen[letter] += 1
-        element = xxhash.xxh64_intdigest(f"{letter}{seen[letter]}")
-        sums[element % cells] += element
-    for choice in combinations(range(cells), left_out):
-        kept = [0 if i in choice else x for i, x in enumerate(sums)]
-        yield xxhash.xxh64_intdigest(repr((size, choice, kept))) - 2**63
+@cache
+def _element(letter: str, number: int) -> int:
+    return xxhash.xxh64_intdigest(f"{letter}{number}")
+
+
+def _cell_sums(words: list[str]) -> dict[int, np.ndarray]:
+    """For either number of cells, the sum of each word's elements in each cell."""
+    found = {cells: np.zeros((len(words), cells), np.uint64) for cells, _ in (REPLACED, INSERTED)}
+    elements = [[_element(x, word.count(x, 0, i)) for i, x in enumerate(word)] for word in words]
+    row = np.repeat(np.arange(len(words)), [len(x) for x in elements])
+    element = np.array([x for own in elements for x in own], np.uint64)
+    for cells, sums in found.items():
+        np.add.at(sums, (row, (element % np.uint64(cells)).astype(int)), element)
+    return found
+
+
+def _signatures(sums: np.ndarray, left_out: int, sizes: np.ndarray) -> np.ndarray:
+    """Signatures of words among words of up to ``sizes`` letters, one column per choice of cells."""
+    choices = list(combinations(range(sums.shape[1]), left_out))
+    rest = np.stack([np.delete(sums, choice, axis=1).sum(axis=1, dtype=np.uint64) for choice in choices], 1)
+    return mix(rest + mix(sizes.astype(np.uint64)[:, None] * np.uint64(len(choices)) + np.arange(len(choices), dtype=np.uint64)))
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's signatures; ``role`` 0 is compared with 0, and 1 (the longer word) with 2."""
     for batch in batches:
-        rows = []
-        for word in batch.column("word").to_pylist():
-            rows += [(x, 0, word) for x in _signatures(word, *REPLACED, len(word))]
-            rows += [(x, 1, word) for x in _signatures(word, *INSERTED, len(word))]
-            rows += [(x, 2, word) for x in _signatures(word, *INSERTED, len(word) + 1)]
-        columns = list(zip(*rows, strict=True)) or [[], [], []]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int8()), pa.array(columns[2], pa.string())], ["signature", "role", "word"])
+        words = batch.column("word")
+        sums, sizes = _cell_sums(words.to_pylist()), pa.compute.utf8_length(words).to_numpy()
+        for role, (cells, left_out) in enumerate((REPLACED, INSERTED, INSERTED)):
+            found = _signatures(sums[cells], left_out, sizes + (role == 2))
+            repeated = words.take(pa.array(np.repeat(np.arange(len(words)), found.shape[1])))
+            columns = [pa.array(found.ravel().view(np.int64)), pa.array(np.full(len(repeated), role, np.int8)), repeated]
+            yield pa.RecordBatch.from_arrays(columns, ["signature", "role", "word"])
 
 
 def _half_keys(signature: Column, word: Column, shorter: Column) -> Column:
@@ -114,10 +129,10 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     tasks = task_count(words)
     signed = stored(words.select("word").repartition(tasks).mapInArrow(_signed, "signature long, role byte, word string"), "word-signatures")
-    crowded = signed.groupBy("signature").count().where(F.col("count") > MANY).select("signature", F.lit(True).alias("crowded"))
+    shared = signed.groupBy("signature").agg((F.count("*") > MANY).alias("crowded"), F.count("*").alias("n")).where("n > 1").drop("n")
     shorter = F.length("word") - F.when(F.col("role") == 1, 1).otherwise(0)
     keys = F.when(F.col("crowded"), _half_keys(F.col("signature"), F.col("word"), shorter)).otherwise(F.array("signature"))
-    keyed = signed.join(crowded, "signature", "left").select(F.explode(keys).alias("key"), "role", "word")
+    keyed = signed.join(shared, "signature").select(F.explode(keys).alias("key"), "role", "word")
     left = keyed.where("role < 2").select("key", F.col("role").alias("own"), F.col("word").alias("near"))
     meets = ((F.col("own") == 0) & (F.col("role") == 0) & (F.col("near") < F.col("word"))) | ((F.col("own") == 1) & (F.col("role") == 2))
     pairs = left.join(keyed, "key").where(meets & (F.levenshtein("near", "word", 1) == 1)).select("word", "near").distinct()
