@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import history, patterns
+from blotter.operators import near_repeats as repeats
 from blotter.operators.cleaning import drop_incomplete
 from blotter.plans.inputs import PARSED_INCIDENTS_SQL, clean, parsed_incidents, raw_incidents, with_clean
 from blotter.sources import read_table
@@ -30,6 +31,11 @@ def reporting_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.reporting_maturity(drop_incomplete(parsed_incidents(spark, tables_dir)), raw_incidents(spark, tables_dir))
 
 
+def near_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each incident, the earlier ones of its category within 200 metres and 14 days."""
+    return repeats.near_repeats(clean(spark, tables_dir, "date_ts", "primary_type", "latitude", "longitude"))
+
+
 REPEAT_LOCATION_BLOCKS_SQL = with_clean("""
 SELECT year, block, count(DISTINCT CAST(date_ts AS DATE)) AS incident_days, count(*) AS incident_count,
        CAST(rank() OVER (PARTITION BY year ORDER BY count(DISTINCT CAST(date_ts AS DATE)) DESC) AS INTEGER) AS rank

@@ -27,6 +27,7 @@ from blotter.sources import (
     append_audit_rows,
     clear_partitions,
     conform,
+    land_csv_exports,
     normalize_columns,
     read_first_available,
     read_stored_incidents,
@@ -85,8 +86,8 @@ def ingest_clean_store(
     The source's own column names are normalised (trimmed, lower-cased,
     collisions rejected) and checked for the required columns before the
     declared incident schema is applied, so a missing column fails with
-    its name instead of silently reading as nulls. CSV sources are read
-    as text with a header, never with type inference.
+    its name instead of silently reading as nulls. CSV exports are landed
+    beside the store first, without rows that do not fit (``land_csv_exports``).
 
     When no source is readable the job fails, unless the caller passes
     ``fallback`` rows to use instead; that stage is then logged with status
@@ -99,10 +100,12 @@ def ingest_clean_store(
     log = log or StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
     step = "ingestion"
     try:
-        options = {"header": "true"} if fmt == "csv" else None
         status, note = "success", ""
         try:
-            raw, used = read_first_available(spark, sources, fmt, options=options)
+            raw, used = read_first_available(spark, sources, "text" if fmt == "csv" else fmt)
+            if fmt == "csv":
+                raw, unusable = land_csv_exports(spark, used, f"{store_path}-landed")
+                note = f"quarantined={unusable.count()}"
         except FileNotFoundError as missing:
             if fallback is None:
                 raise
@@ -130,6 +133,19 @@ def ingest_clean_store(
         log.flush()
 
 
+def load_csv_exports(spark: SparkSession, location: str, landing: str | None = None, audit_table: str | None = None) -> DataFrame:
+    """Load the CSV files of the incident feed at ``location``; return the typed rows, repeats included.
+
+    Rows that do not fit are set aside with file and reason. The audit row of the load names the
+    source and has the numbers of loaded and of quarantined rows.
+    """
+    usable, unusable = land_csv_exports(spark, location, landing or fresh_work_path(spark, "csv-exports"))
+    log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
+    log.add("csv load", "success", location, usable.count(), f"quarantined={unusable.count()}")
+    log.flush()
+    return usable
+
+
 def clean_and_store_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw feed, store it partitioned by year and category, snapshot it; read the store back."""
     store = fresh_work_path(spark, "incidents-clean")
