@@ -8,7 +8,7 @@ form a bucket from which batches are drawn.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -38,6 +38,27 @@ def _encoding(ranks: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str):
+    """The same vocabulary in tokenizer-file form, which takes runs of white space of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(vocabulary)
+
+
+def _encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text. Very long runs of white space are too much for the fast way."""
+    fast = partial(_encoding(ranks).encode_to_numpy, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast(text)
+        except ValueError:
+            return np.array(_tokenizer(ranks.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     """Whole sequences first, then the powers of two that make up the rest, largest first."""
     rest = tokens % longest
@@ -47,7 +68,8 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
 def pack_documents(docs: DataFrame, ranks: str, longest: int = LONGEST, end_id: int = END_ID) -> DataFrame:
     """Cut every row of ``docs`` (``doc_id`` long, ``text``) into token sequences of power-of-two length.
 
-    ``ranks`` is the path of a byte-level vocabulary in rank-file form that every executor can read.
+    ``ranks`` is the path of a byte-level vocabulary in rank-file form that every executor can read;
+    the same vocabulary lies beside it with the ending ``.json``.
     Returns per sequence: ``doc_id``; ``start``, the document's tokens before it; ``length``;
     ``ids``, its tokens as little-endian unsigned 32-bit numbers; ``doc_tokens``, the document's
     tokens with the closing ``end_id``; ``sequence_id``, unique in the result; ``offset``, always 0.
@@ -59,7 +81,7 @@ def pack_documents(docs: DataFrame, ranks: str, longest: int = LONGEST, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encoding(ranks).encode_to_numpy, allowed_special="all")
+        encode = _encoder(ranks)
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 columns = [[], [], [], [], []]

@@ -9,6 +9,7 @@ of ``doc_id`` and position; the others are cut out of their documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -77,10 +78,12 @@ def _marks(least_words: int):
     return run
 
 
-def _shingles_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All shingles within reach of the marked places of each text."""
+def _shingles_near(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
+    """All shingles within reach of the marked places of each text, which is the field ``text_at`` of the row."""
     for batch in batches:
-        batch = batch.filter(batch.column("_marks").is_valid()).select(["_id", "_version", "text", "_marks"]).rename_columns(["doc_id", "version", "text", "marks"])
+        batch = batch.filter(batch.column("marks").is_valid())
+        columns = [batch.column("id"), batch.column("version"), batch.column("row").flatten()[text_at], batch.column("marks")]
+        batch = pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "text", "marks"])
         for start, texts in slices(batch.column("text")):
             own = batch.slice(start, len(texts))
             found = Words(texts)
@@ -151,15 +154,16 @@ def _cut(text: bytes, shingles: np.ndarray, percent: int, least_words: int) -> t
 def _without_repeats(names: list[str], percent: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, repeats = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_repeats")
+            row = dict(zip(names, batch.column("row").flatten(), strict=False))
+            texts, repeats = row["text"].cast(pa.binary()).to_pylist(), batch.column("repeats")
             places: list[list[dict]] = [[] for _ in texts]
             for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
                 texts[i], places[i] = _cut(texts[i], repeats[int(i)].values.to_numpy(), percent, least_words)
             made = {
-                "text": pa.array(texts, pa.binary()).cast(batch.column("text").type),
+                "text": pa.array(texts, pa.binary()).cast(row["text"].type),
                 "cut_passages": pa.array(places, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))),
             }
-            yield pa.RecordBatch.from_arrays([made[x] if x in made else batch.column(x) for x in names], names)
+            yield pa.RecordBatch.from_arrays([made[x] if x in made else row[x] for x in names], names)
 
     return run
 
@@ -185,13 +189,16 @@ def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_wor
     marks = texts.mapInArrow(_marks(least_words), _ROWS).withColumn("n", F.count("*").over(same)).where("n > 1 OR again")
     # Both joins have the same left side, so the texts are shuffled once.
     docs = docs.drop("cut_passages")
-    keyed = docs.withColumn("_id", F.col("doc_id").cast("long")).withColumn("_version", version)
-    near = keyed.join(_by_text(marks, "_marks").toDF("_mark_id", "_mark_version", "_marks"), (F.col("_id") == F.col("_mark_id")) & (F.col("_version") == F.col("_mark_version")), "left")
-    shingles = near.mapInArrow(_shingles_near, _ROWS).withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR again")
-    repeats = _by_text(shingles, "_repeats").toDF("_cut_id", "_cut_version", "_repeats")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), version.alias("version"))
+
+    def with_places(rows: DataFrame, name: str) -> DataFrame:
+        found = _by_text(rows, name).toDF("of", "of_version", name)
+        return keyed.join(found, (F.col("id") == F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+
+    near = with_places(marks, "marks").mapInArrow(partial(_shingles_near, text_at=docs.columns.index("text")), _ROWS)
+    again = near.withColumn("first", F.min("doc_id").over(same)).where("doc_id > first OR again")
     made = docs.withColumn("cut_passages", F.lit(None).cast("array<struct<start:int,stop:int>>"))
-    joined = keyed.join(repeats, (F.col("_id") == F.col("_cut_id")) & (F.col("_version") == F.col("_cut_version")), "left")
-    return joined.mapInArrow(_without_repeats(made.columns, percent, least_words), made.schema)
+    return with_places(again, "repeats").mapInArrow(_without_repeats(made.columns, percent, least_words), made.schema)
 
 
 def repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:

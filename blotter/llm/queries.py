@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,14 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn with, from the session setting ``spark.blotter.surrogateKey``."""
-    return spark.conf.get("spark.blotter.surrogateKey", "unset")
+    """The secret that surrogates are drawn with, from the session setting ``spark.blotter.surrogateKey``.
+
+    Where it is unset, a random one is drawn and kept for the rest of the session.
+    """
+    name = "spark.blotter.surrogateKey"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(16))
+    return spark.conf.get(name)
 
 
 def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

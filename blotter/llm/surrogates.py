@@ -44,10 +44,11 @@ _NAME_PART = rf"(?!{_TITLE}(?!\p{{L}})|\p{{Lu}}\.){_WORD}"
 #: Initials between title and name.
 _INITIALS = r"(?:\p{Lu}\.\s){0,2}"
 _WORDS = rf"(?<![\p{{L}}\d]){_WORD}(?:\s{_WORD})*+"
-#: What counts as an entity. The first pattern that fits at a place of a text decides.
+#: What counts as an entity. The first pattern that fits at a place of a text decides. A secret without
+#: letters and digits is masked already.
 PATTERNS = {
     "e-mail address": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]*+(?:\.[A-Za-z0-9-]++)+",
-    "password or token": r"(?<=\bpassword=|\btoken=)[^\s\"']++|(?<=\btoken = \")[^\s\"]++|\bAKIA[0-9A-Z]{16}\b",
+    "password or token": r"(?<=\bpassword=|\btoken=)(?=[^\s\"'\p{L}\p{N}]*+[\p{L}\p{N}])[^\s\"']++|(?<=\btoken = \")[^\s\"]++|\bAKIA[0-9A-Z]{16}\b",
     "IP address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone number": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     "card number": r"(?<!\d)(?:\d{13,19}|\d{4} \d{4} \d{4} \d{1,7}|\d{4}-\d{4}-\d{4}-\d{1,7})(?!\d)",
@@ -57,6 +58,18 @@ PATTERNS = {
 ENTITY = "|".join(PATTERNS.values())
 #: A cheap test that every text with an entity passes: digits, @, = or a title before a capital letter.
 _MAYBE = rf"[0-9@=]|(?=[{''.join(sorted({t[0] for titles in TITLES.values() for t in titles}))}]){_TITLE}\.?\s\p{{Lu}}|AKIA"
+#: Characters that replace those of a kind, most special kind first.
+ALPHABETS = {
+    "[0-9]": "0123456789",
+    "[a-z]": "abcdefghijklmnopqrstuvwxyz",
+    "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    r"[\p{IsCyrillic}&&\p{Ll}]": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+    r"\p{N}": "0123456789",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+}
+#: Draws after which surrogates grow longer, as all of the entity's own length may be taken.
+SAME_LENGTH = 3
 #: Beginnings that a surrogate keeps: country code, key prefix, first digit of a card.
 _FIXED = r"^(?:\+\d{1,3}(?=\D)|AKIA|\d(?=\d{12}))"
 
@@ -68,19 +81,17 @@ def _draw(key: str, attempt: int, entity: Column, place: Column | int, choices:
 
 
 def _same_format(text: Column, key: str, attempt: int) -> Column:
-    """Digits for digits and letters for letters of the same case; hexadecimal text stays hexadecimal."""
-    letters = F.when(text.rlike("^[0-9a-f]{8,}$"), 6).otherwise(26)
+    """Digits for digits and letters for letters of the same case and script; hexadecimal text stays hexadecimal."""
+    is_hex = text.rlike("^[0-9a-f]{8,}$")
 
     def one(c: Column, i: Column) -> Column:
-        letter = _draw(key, attempt, text, i, letters)
-        return (
-            F.when(c.rlike("[0-9]"), _draw(key, attempt, text, i, 10).cast("string"))
-            .when(c.rlike("[a-z]"), F.char(letter + 97))
-            .when(c.rlike("[A-Z]"), F.char(letter + 65))
-            .otherwise(c)
-        )
+        made = F.when(is_hex & c.rlike("[a-f]"), F.substring(F.lit("abcdef"), _draw(key, attempt, text, i, 6) + 1, F.lit(1)))
+        for kind, choices in ALPHABETS.items():
+            made = made.when(c.rlike(kind), F.substring(F.lit(choices), _draw(key, attempt, text, i, len(choices)) + 1, F.lit(1)))
+        return made.otherwise(c)
 
-    return F.array_join(F.transform(F.split(text, ""), one), "")
+    further = [_draw(key, attempt, text, -i, 10).cast("string") for i in range(SAME_LENGTH, attempt + 1)]
+    return F.concat(F.array_join(F.transform(F.split(text, ""), one), ""), *further)
 
 
 def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:

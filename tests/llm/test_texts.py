@@ -18,6 +18,7 @@ from blotter.llm.toxicity import marginals, score_toxicity
 ODD_TEXTS = [None, "", " ", "a  b \n c", "é漢字🙂", "<|endoftext|> x", "word " * 3000, "x" * 5000]
 
 
+
 def test_packed_pieces_give_back_every_token(documents, ranks):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(documents(*ODD_TEXTS), ranks).collect()
@@ -30,6 +31,13 @@ def test_packed_pieces_give_back_every_token(documents, ranks):
         assert all(r.length & (r.length - 1) == 0 and r.length <= 2048 and r.doc_tokens == len(ids) for r in own)
 
 
+def test_packing_takes_a_million_spaces(documents, ranks):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 1_000_000 + "b"
+    rows = sorted(pack_documents(documents(text), ranks).collect(), key=lambda r: r.start)
+    assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize("chunk", [17, 100, 32768])
 def test_pieces_decode_to_the_text_and_do_not_depend_on_chunks(documents, piece_model, chunk):
     texts = [x if x is None else x[:700] for x in ODD_TEXTS]
@@ -120,3 +128,14 @@ def test_all_mentions_of_a_titled_name_get_the_same_surrogates(documents):
     assert not {"Eva", "Maria", "Kern", "Weber"} & set(words)
     assert rows[2].text.startswith("Daniel met a baker. ")
     assert all(r.text.split()[2] == last for r in rows[3:]) and len({r.text for r in rows[3:]}) == 50
+
+
+def test_masked_short_and_non_latin_secrets_end_with_distinct_surrogates(documents):
+    # Made-up secrets: all passwords of one digit are in use, so their surrogates have to be longer.
+    secrets = ["пароль", "Ünï", "٣٤", *map(str, range(10))]
+    rows = replace_personal_data(documents("password=***", *(f"password={x}" for x in secrets)), "key").orderBy("doc_id").collect()
+    assert (rows[0].text, rows[0].replaced) == ("password=***", 0)
+    found = [r.text.removeprefix("password=") for r in rows[1:]]
+    assert len(set(found)) == len(found) and not set(found) & set(secrets)
+    assert set(found[0]) <= set("абвгдежзийклмнопрстуфхцчшщъыьэюя") and not any("٣" in x for x in found)
+    assert replace_personal_data(documents("password=1").limit(0), "key").count() == 0
