@@ -21,7 +21,7 @@ from blotter.sources.tables import read_table
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for those whose ``doc_id`` is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_anti")
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
