@@ -20,17 +20,18 @@ from blotter.schema import BASELINE_MODEL, TUNED_MODELS
 GROUP = ["run_id", "model_name", "split"]
 
 
-def roc_auc(
+def roc_aucs(
     scored: DataFrame,
+    labels: Sequence[str],
     group: Sequence[str] = GROUP,
     score: str = "probability",
-    label: str = "label",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Exact area under the ROC curve per group; tied scores count one half.
+    """Exact area under the ROC curve per group for several label columns, from one order of the scores.
 
     ``auc = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (positives * negatives)``, null when a class is absent.
+    Returns a struct of ``positives``, ``negatives`` and ``auc`` for each label column.
 
     Steps, each distributed:
     1. positives and negatives per (group, score level): hash aggregate;
@@ -42,37 +43,67 @@ def roc_auc(
        slices (a window over at most one row per slice).
     A group with billions of distinct scores is thus spread over all tasks.
     """
-    g = list(group)
-    levels = scored.groupBy(*g, score).agg(
-        F.count_if(F.col(label) == F.lit(1.0)).alias("_pos"),
-        F.count_if(F.col(label) == F.lit(0.0)).alias("_neg"),
-    )
+    g, every = list(group), range(len(labels))
+
+    def each(make) -> list:
+        return [c for i in every for c in make(i)]
+
+    levels = scored.groupBy(*g, score).agg(*each(lambda i: [
+        F.count_if(F.col(labels[i]) == F.lit(1.0)).alias(f"_pos{i}"),
+        F.count_if(F.col(labels[i]) == F.lit(0.0)).alias(f"_neg{i}"),
+    ]))
     ranged = (
         levels.repartitionByRange(partitions, *g, score) if partitions else levels.repartitionByRange(*g, score)
     ).withColumn("_slice", F.spark_partition_id())
-    below = F.sum("_neg").over(
-        Window.partitionBy(*g, "_slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = ranged.withColumn("_below", F.coalesce(below, F.lit(0)))
-    per_slice = local.groupBy(*g, "_slice").agg(
-        F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_num"),
-        F.sum("_pos").alias("_p"),
-        F.sum("_neg").alias("_n"),
-    )
-    earlier = F.sum("_n").over(
-        Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    with_offset = per_slice.withColumn("_earlier", F.coalesce(earlier, F.lit(0)))
-    totals = with_offset.groupBy(*g).agg(
-        F.sum(F.col("_num") + F.col("_p") * F.col("_earlier")).alias("_num"),
-        F.sum("_p").cast("long").alias("positives"),
-        F.sum("_n").cast("long").alias("negatives"),
+    lower = Window.partitionBy(*g, "_slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(f"_neg{i}").over(lower), F.lit(0)).alias(f"_below{i}") for i in every])
+    per_slice = local.groupBy(*g, "_slice").agg(*each(lambda i: [
+        F.sum(F.col(f"_pos{i}") * (F.col(f"_below{i}") + F.col(f"_neg{i}") / F.lit(2.0))).alias(f"_num{i}"),
+        F.sum(f"_pos{i}").alias(f"_p{i}"),
+        F.sum(f"_neg{i}").alias(f"_n{i}"),
+    ]))
+    before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    with_offset = per_slice.select("*", *[F.coalesce(F.sum(f"_n{i}").over(before), F.lit(0)).alias(f"_earlier{i}") for i in every])
+    totals = with_offset.groupBy(*g).agg(*each(lambda i: [
+        F.sum(F.col(f"_num{i}") + F.col(f"_p{i}") * F.col(f"_earlier{i}")).alias(f"_num{i}"),
+        F.sum(f"_p{i}").cast("long").alias(f"_p{i}"),
+        F.sum(f"_n{i}").cast("long").alias(f"_n{i}"),
+    ]))
+
+    def result(i: int):
+        pos, neg = F.col(f"_p{i}"), F.col(f"_n{i}")
+        auc = F.when((pos > 0) & (neg > 0), F.col(f"_num{i}") / (pos.cast("double") * neg.cast("double")))
+        return F.struct(pos.alias("positives"), neg.alias("negatives"), auc.alias("auc")).alias(labels[i])
+
+    return totals.select(*g, *map(result, every))
+
+
+def roc_auc(
+    scored: DataFrame,
+    group: Sequence[str] = GROUP,
+    score: str = "probability",
+    label: str = "label",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``positives``, ``negatives`` and exact ``auc`` per group; see :func:`roc_aucs`."""
+    return roc_aucs(scored, [label], group, score, partitions).select(*group, f"{label}.*")
+
+
+def corrected_aucs(predictions: DataFrame, outcomes: DataFrame, group: Sequence[str] = GROUP) -> DataFrame:
+    """Each model's AUC with the labels logged at scoring time and with today's.
+
+    ``outcomes`` has one row per ``incident_id`` with its ``current`` label. Counts the scored rows,
+    those without an outcome today (left out of all else) and those whose label has changed.
+    """
+    known = predictions.select(*group, "incident_id", "probability", F.col("label").alias("logged")).join(outcomes, "incident_id", "left")
+    counts = known.groupBy(*group).agg(
+        F.count("*").alias("scored_rows"), F.count_if(F.col("current").isNull()).alias("missing_rows"),
+        F.count_if(F.col("current") != F.col("logged")).alias("changed_labels"),
     )
-    auc = F.when(
-        (F.col("positives") > 0) & (F.col("negatives") > 0),
-        F.col("_num") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
+    aucs = roc_aucs(known.where("current IS NOT NULL"), ["logged", "current"], group)
+    return counts.join(aucs, list(group), "left").select(
+        *group, "scored_rows", "missing_rows", "changed_labels", F.col("logged.auc").alias("logged_auc"), F.col("current.auc").alias("current_auc")
     )
-    return totals.select(*g, "positives", "negatives", auc.alias("auc"))
 
 
 def confusion_counts(

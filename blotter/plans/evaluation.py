@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import metrics, thresholds
+from blotter.operators.merge import merge_updates
+from blotter.plans.inputs import clean
 from blotter.sources import read_table
 
 PAIR = ["run_id", "model_name"]
@@ -30,6 +32,13 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.roc_auc(predictions(spark, tables_dir))
 
 
+def models_on_corrected_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged models judged again on the outcomes that corrections have brought since."""
+    merged = merge_updates(clean(spark, tables_dir), read_table(spark, tables_dir, "incident_updates"))
+    outcomes = merged.select(F.col("id").cast("long").alias("incident_id"), F.col("arrest_label").alias("current"))
+    return metrics.corrected_aucs(predictions(spark, tables_dir), outcomes)
+
+
 def weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support-weighted F1, precision and recall per run, model and split."""
     return metrics.weighted_metrics(predictions(spark, tables_dir))

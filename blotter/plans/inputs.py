@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter import schema
-from blotter.config import fresh_work_path
+from blotter.config import fresh_work_path, raise_unless_missing, work_path
 from blotter.operators.cleaning import clean_incidents, parse_incidents
-from blotter.sources import read_stored_incidents, read_table, write_partitioned
+from blotter.sources import read_stored_incidents, read_table, table_path, write_partitioned
 
 
 def raw_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,9 +40,36 @@ def store_clean(spark: SparkSession, tables_dir: str, path: str | None = None) -
     return target
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table: its files with their sizes and times of change."""
+    # Only the listing is read; the content column is pruned.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{found[0]}-{found[1] or 0}"
+
+
+def shared_store(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the stored clean incidents, written once for each version of the feed.
+
+    An index beside the stores lists finished ones only, so a store that a failed job left unfinished
+    is never read. Readers share these stores; jobs that change a store write one of their own.
+    """
+    version = source_version(spark, table_path(tables_dir, "incidents"))
+    index, columns = work_path(spark, "stores", "index"), "version string, path string"
+    try:
+        found = spark.read.schema(columns).parquet(index).where(F.col("version") == version).agg(F.min("path")).first()[0]
+    except AnalysisException as error:
+        raise_unless_missing(error)
+        found = None
+    if found is None:
+        found = store_clean(spark, tables_dir)
+        spark.createDataFrame([(version, found)], columns).coalesce(1).write.mode("append").parquet(index)
+    return found
+
+
 def stored_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean incidents written as the stored dataset and read back with its declared schema."""
-    return read_stored_incidents(spark, store_clean(spark, tables_dir))
+    return read_stored_incidents(spark, shared_store(spark, tables_dir))
 
 
 # DuckDB SQL pieces shared by the reference queries ------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.config import fresh_work_path
 from blotter.functions.hashing import uniform_sql
 from blotter.models import training
+from blotter.models.backtest import backtest
 from blotter.models.features import CATEGORICAL, TimeFeatures, feature_pipeline, indexer
 from blotter.operators import metrics, splits
 from blotter.operators.splits import SAMPLE_SALT, SPLIT_SALT
@@ -127,6 +128,11 @@ def tune_models_cross_validated(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
+def backtest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC of the three arrest classifiers for each quarter, trained on everything before it."""
+    return backtest(clean(spark, tables_dir))
+
+
 def score_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean incident scored by a saved and reloaded logistic-regression pipeline."""
     split_df = split_incidents(spark, tables_dir)

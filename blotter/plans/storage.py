@@ -22,7 +22,8 @@ from blotter.functions.text import hide_paths
 from blotter.operators.cleaning import clean_incidents, incident_rejects
 from blotter.operators.merge import MERGED_COLUMNS, merge_counts, resolve_updates
 from blotter.operators.profile import count_by, mean_label_by
-from blotter.plans.inputs import PARSED_TIME_SQL, clean, store_clean, with_clean
+from blotter.operators.trends import trend_order, trend_report
+from blotter.plans.inputs import PARSED_TIME_SQL, clean, crime_families, shared_store, store_clean, with_clean
 from blotter.sources import (
     append_audit_rows,
     clear_partitions,
@@ -36,6 +37,7 @@ from blotter.sources import (
     table_path,
     write_partitioned,
     write_full_snapshot_csv,
+    write_report_csv,
     write_snapshot_csv,
 )
 from blotter.sources.sinks import write_rejects
@@ -167,7 +169,7 @@ def partition_pruned_scan(
     spark: SparkSession, tables_dir: str, year: int = 2025, primary_type: str = "BATTERY"
 ) -> DataFrame:
     """Rows of one year and one exact category text, reading only that partition's files."""
-    stored = read_stored_incidents(spark, store_clean(spark, tables_dir))
+    stored = read_stored_incidents(spark, shared_store(spark, tables_dir))
     return stored.filter((F.col("year") == F.lit(year)) & (F.col("primary_type") == F.lit(primary_type))).select(
         "id", "date_ts", "year", "primary_type", "district", "arrest_label"
     )
@@ -175,17 +177,17 @@ def partition_pruned_scan(
 
 def count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored clean incidents per year (a metadata-light scan of the partition column)."""
-    return count_by(read_stored_incidents(spark, store_clean(spark, tables_dir)), "year")
+    return count_by(read_stored_incidents(spark, shared_store(spark, tables_dir)), "year")
 
 
 def count_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored clean incidents per exact category text."""
-    return count_by(read_stored_incidents(spark, store_clean(spark, tables_dir)), "primary_type")
+    return count_by(read_stored_incidents(spark, shared_store(spark, tables_dir)), "primary_type")
 
 
 def arrest_rate_by_year_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean arrest label per (year, category) of the stored dataset."""
-    return mean_label_by(read_stored_incidents(spark, store_clean(spark, tables_dir)), "year", "primary_type")
+    return mean_label_by(read_stored_incidents(spark, shared_store(spark, tables_dir)), "year", "primary_type")
 
 
 TOMBSTONE_SCHEMA = "id string, updated_on timestamp"
@@ -226,6 +228,7 @@ def apply_updates(
     updates: DataFrame,
     audit_table: str | None = None,
     tombstones: str | None = None,
+    changes: str | None = None,
 ) -> dict:
     """Merge a batch of corrections into the stored dataset, rewriting only affected partitions.
 
@@ -246,6 +249,8 @@ def apply_updates(
     With ``tombstones``, winning deletes are also recorded there and earlier
     deletes of the batch's ids compete again, so batches applied in any
     order, or applied twice, give the same table.
+    With ``changes``, the table there gets what the merge adds to the count and
+    the arrests of each year and category, less what it takes away.
     Returns the counts of inserted, updated and deleted ids and records them
     in the audit table.
     """
@@ -276,6 +281,12 @@ def apply_updates(
         .distinct()
         .checkpoint()
     )
+    if changes is not None:
+        replaced = touched.join(changed.select("id"), "id", "left_semi")
+        signed = replaced.withColumn("sign", F.lit(-1)).unionByName(winners.withColumn("sign", F.lit(1)), allowMissingColumns=True)
+        signed.groupBy(*schema.PARTITION_COLUMNS).agg(
+            F.sum("sign").alias("count_change"), F.sum(F.when(F.col("arrest_label") == 1.0, F.col("sign")).otherwise(0)).alias("arrests_change")
+        ).write.parquet(changes)
     affected = parts.collect()  # one row per affected partition: bounded by the store's partition count
     if affected:
         _rewrite_partitions(spark, store_path, stored, parts, affected, changed, winners)
@@ -294,6 +305,39 @@ def merge_incident_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored_incidents(spark, store).select(*MERGED_COLUMNS)
 
 
+def restate_report(
+    spark: SparkSession, store_path: str, updates: DataFrame, families: DataFrame, reports: str, audit_table: str | None = None
+) -> DataFrame:
+    """Merge corrections into the store, publish its trend report anew, and list the yearly figures that changed.
+
+    The figures before the merge follow from those after it and the merge's own changes, so the
+    stored incidents are counted once. Writes ``trend`` and ``changed-figures`` under ``reports``, each
+    as one CSV, and an audit row with the number of changed figures.
+    """
+    changes = fresh_work_path(spark, "figure-changes")
+    apply_updates(spark, store_path, updates, audit_table, changes=changes)
+    stored, keys = read_stored_incidents(spark, store_path), schema.PARTITION_COLUMNS
+    now = stored.groupBy(*keys).agg(F.count("*").alias("new_count"), F.count_if(F.col("arrest_label") == 1.0).alias("new_arrests"))
+    changed = spark.read.parquet(changes).where("count_change != 0 OR arrests_change != 0").join(now, keys, "left").fillna(0, ["new_count", "new_arrests"])
+    changed = changed.select(
+        *keys, (F.col("new_count") - F.col("count_change")).alias("old_count"), "new_count",
+        (F.col("new_arrests") - F.col("arrests_change")).alias("old_arrests"), "new_arrests",
+    ).checkpoint()
+    write_report_csv(trend_report(stored, families).checkpoint(), f"{reports}/trend", trend_order())
+    write_report_csv(changed, f"{reports}/changed-figures", keys)
+    log = StageLog(spark, audit_table or work_path(spark, "audit", "runs"))
+    log.add("restatement", "success", reports, changed.count(), "changed yearly category figures")
+    log.flush()
+    return changed
+
+
+def restate_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly category figures that the correction feed changes, published with the corrected trend report."""
+    updates = read_table(spark, tables_dir, "incident_updates")
+    reports = fresh_work_path(spark, "restated-reports")
+    return restate_report(spark, store_clean(spark, tables_dir), updates, crime_families(spark, tables_dir), reports)
+
+
 COUNT_BY_YEAR_SQL = with_clean("SELECT year, count(*) AS count FROM clean GROUP BY year")
 COUNT_BY_CATEGORY_SQL = with_clean("SELECT primary_type, count(*) AS count FROM clean GROUP BY primary_type")
 ARREST_RATE_BY_YEAR_CATEGORY_SQL = with_clean(
@@ -339,3 +383,13 @@ SELECT id, date, primary_type, arrest, domestic, district, beat, date_ts, year,
 FROM cand
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_on DESC, kind DESC) = 1 AND NOT is_delete
 """)
+
+RESTATE_TREND_REPORT_SQL = with_clean(f"""
+, old AS (SELECT year, primary_type, count(*) AS n, count(*) FILTER (WHERE arrest_label = 1.0) AS arrests FROM clean GROUP BY ALL),
+new AS (SELECT year, primary_type, count(*) AS n, count(*) FILTER (WHERE arrest_label = 1.0) AS arrests
+        FROM ({MERGE_INCIDENT_UPDATES_SQL}) AS merged GROUP BY ALL)
+SELECT year, primary_type, COALESCE(old.n, 0) AS old_count, COALESCE(new.n, 0) AS new_count,
+       COALESCE(old.arrests, 0) AS old_arrests, COALESCE(new.arrests, 0) AS new_arrests
+FROM old FULL JOIN new USING (year, primary_type)
+WHERE old.n IS DISTINCT FROM new.n OR old.arrests IS DISTINCT FROM new.arrests
+""")

@@ -131,3 +131,20 @@ def test_bootstrap_on_logged_predictions_meets_the_error_bound(spark, small):
         assert 0.0 <= r["ci_low"] <= r["accuracy"] <= r["ci_high"] <= 1.0
         assert abs(r["ci_low"] - (r["accuracy"] - 1.96 * s)) <= 0.8 * s + 1 / r["test_rows"]
         assert abs(r["ci_high"] - (r["accuracy"] + 1.96 * s)) <= 0.8 * s + 1 / r["test_rows"]
+
+
+def test_models_are_judged_by_logged_and_by_current_labels(spark):
+    rnd = random.Random(9)
+    rows = [(1, m, "test", i, float(rnd.random() < 0.4), rnd.randrange(20) / 20) for m in ("a", "b") for i in range(80)]
+    rows.append((2, "a", "test", 3, 1.0, 0.5))
+    today = {i: float(rnd.random() < 0.5) for i in range(70)}
+    outcomes = spark.createDataFrame(list(today.items()), "incident_id long, current double")
+    predictions = spark.createDataFrame(rows, "run_id long, model_name string, split string, incident_id long, label double, probability double")
+    found = {(r.run_id, r.model_name): r for r in metrics.corrected_aucs(predictions, outcomes).collect()}
+    for model in ("a", "b"):
+        own = [r for r in rows if r[:2] == (1, model)]
+        row = found[1, model]
+        assert (row.scored_rows, row.missing_rows, row.changed_labels) == (80, 10, sum(today.get(r[3], r[4]) != r[4] for r in own))
+        assert row.logged_auc == pytest.approx(_brute_auc([(r[5], r[4]) for r in own if r[3] in today]))
+        assert row.current_auc == pytest.approx(_brute_auc([(r[5], today[r[3]]) for r in own if r[3] in today]))
+    assert (found[2, "a"].logged_auc, found[2, "a"].current_auc) == (None, None)

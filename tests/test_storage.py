@@ -178,3 +178,36 @@ def test_unreadable_deletes_fail_the_merge(spark, scratch):
         file.write("not a table")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         apply_updates(spark, store, spark.createDataFrame([], columns), os.path.join(scratch, "audit"), deletes)
+
+
+def test_restated_figures_come_from_signed_changes(spark, scratch):
+    from blotter.plans.storage import restate_report
+
+    store, reports, audit = (os.path.join(scratch, x) for x in ("store", "reports", "audit"))
+    rows = [("1", "THEFT", 2025, T0), ("2", "THEFT", 2025, T0), ("3", "ARSON", 2025, T0), ("4", "FRAUD", 2025, T0)]
+    write_partitioned(_stored_rows(spark, rows), store)
+    later = T0 + dt.timedelta(days=1)
+    updates = _updates(spark, [(1, later, "delete", None), (3, later, "upsert", "ROBBERY"), (4, later, "upsert", "FRAUD"), (5, later, "upsert", "THEFT")])
+    arrested = updates.withColumn("arrest", F.when(F.col("op") == "upsert", (F.col("id") == 4).cast("string")))
+    families = spark.createDataFrame([("THEFT", "Property")], "primary_type string, crime_family string")
+    found = {tuple(r)[1:] for r in restate_report(spark, store, arrested.union(arrested), families, reports, audit).collect()}
+    # One theft goes and another comes, so the figures of thefts stay as they are.
+    assert found == {("ARSON", 1, 0, 0, 0), ("ROBBERY", 0, 1, 0, 0), ("FRAUD", 1, 1, 0, 1)}
+    written = spark.read.option("header", True).csv(os.path.join(reports, "changed-figures"))
+    assert written.count() == 3 and spark.read.option("header", True).csv(os.path.join(reports, "trend")).count() == 3
+    log = spark.read.schema(schema.RUN_AUDIT).parquet(audit).where("step = 'restatement'").first()
+    assert log.row_count == 3
+    assert restate_report(spark, store, arrested, families, reports, audit).count() == 0
+
+
+def test_clean_store_is_written_once_per_version_of_the_feed(spark, scratch, tiny):
+    from blotter.plans.inputs import raw_incidents, shared_store
+
+    feed = os.path.join(scratch, "incidents.parquet")
+    raw_incidents(spark, tiny).limit(500).write.parquet(feed)
+    first = shared_store(spark, scratch)
+    written = {f: os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(first) for f in files}
+    assert shared_store(spark, scratch) == first
+    assert written == {f: os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(first) for f in files}
+    raw_incidents(spark, tiny).limit(10).write.mode("append").parquet(feed)
+    assert shared_store(spark, scratch) != first
