@@ -10,6 +10,7 @@ the score of the document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,9 @@ LEAST_TOXIC_SHARE = 0.04
 #: ... and if at most this share of all its uses are in clean ones.
 MOST_CLEAN_SHARE = 0.1
 
+#: Tokens whose marginals are computed at a time while fitting.
+PART = 1 << 17
+
 _ROUNDS = 40
 
 
@@ -43,11 +47,11 @@ class Field(NamedTuple):
     curve: np.ndarray
 
 
-def _features(words: Words) -> np.ndarray:
-    """Feature buckets of every word, one column for each beginning and one for the whole word."""
-    lengths = words.stops - words.starts
-    columns = [words.hashes(words.starts, words.starts + np.minimum(lengths, n)) + np.uint64(n) for n in PREFIXES]
-    columns.append(words.hashes(words.starts, words.stops))
+def _features(words: Words, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Feature buckets of the words at ``places``, one column for each beginning and one for the whole word."""
+    starts, stops = words.starts[places], words.stops[places]
+    columns = [words.hashes(starts, starts + np.minimum(stops - starts, n)) + np.uint64(n) for n in PREFIXES]
+    columns.append(words.hashes(starts, stops))
     return (np.stack(columns, 1) % np.uint64(FEATURES)).astype(np.int32)
 
 
@@ -107,6 +111,15 @@ def marginals(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple
     return chance, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
+def _marginals_in_parts(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`marginals` of many texts, about ``PART`` tokens at a time, which bounds memory."""
+    starts = np.flatnonzero(first)
+    cuts = np.searchsorted(starts, np.arange(0, len(scores), PART))
+    cuts = np.unique(np.append(starts[cuts[cuts < len(starts)]], len(scores)))
+    found = [marginals(scores[a:b], moves, first[a:b]) for a, b in pairwise(cuts)]
+    return np.concatenate([x for x, _ in found] or [np.zeros(0)]), sum((x for _, x in found), np.zeros((2, 2)))
+
+
 def _doc_views(chance: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Per text: a constant, the log-odds of its likeliest toxic token, and the log of the expected toxic tokens."""
     top, total = np.zeros(len(ends)), np.zeros(len(ends))
@@ -135,7 +148,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
     weights, moves = np.zeros(FEATURES), np.zeros((2, 2))
     words = Words(texts)
     _, example, word = np.unique(words.hashes(words.starts, words.stops), return_index=True, return_inverse=True)
-    found = _features(words)[example]
+    found = _features(words, example)
     counts = np.diff(words.ends, prepend=0)
     owner = np.repeat(np.arange(len(counts)), counts)
     least = max(4, LEAST_TOXIC_SHARE * toxic.sum())
@@ -152,7 +165,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
     size = max(len(tags), 1)
     past, past_moves = np.full(FEATURES, 1e-12), np.full((2, 2), 1e-12)
     for _ in range(_ROUNDS):
-        chance, expected = marginals((weights[found].sum(axis=1) - 4)[word], moves, first)
+        chance, expected = _marginals_in_parts((weights[found].sum(axis=1) - 4)[word], moves, first)
         missed = np.bincount(word, (tags - chance) / size, len(found))
         slope = np.bincount(found.ravel(), np.repeat(missed, found.shape[1]), FEATURES) - 1e-7 * weights
         slope_moves = (moved - expected) / size - 1e-7 * moves
@@ -160,7 +173,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
         past_moves += slope_moves**2
         weights += 0.5 * slope / np.sqrt(past)
         moves += 0.1 * slope_moves / np.sqrt(past_moves)
-    chance, _ = marginals((weights[found].sum(axis=1) - 4)[word], moves, first)
+    chance, _ = _marginals_in_parts((weights[found].sum(axis=1) - 4)[word], moves, first)
     views, curve = _doc_views(chance, words.ends), np.zeros(3)
     for _ in range(50):  # Newton steps of a logistic regression with a small ridge
         p = _sigmoid(views @ curve)
