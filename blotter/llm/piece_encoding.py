@@ -2,24 +2,29 @@
 
 Encoding finds the pieces with the largest total score. A giant text is cut into chunks. A chunk's
 transfer matrix holds, for every way in which pieces may reach over its two borders, the best total
-in between; such matrices combine associatively in the max-plus algebra. That settles the borders,
-and every chunk is then encoded on its own.
+in between; such matrices combine associatively in the max-plus algebra. Tasks compute the matrices
+chunk by chunk and combine them in groups, then the groups. That settles the borders between groups,
+those inside each group, and every chunk is then encoded on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import stored
+from blotter.llm.shingles import slices
+from blotter.llm.storage import stored, task_count
 
 #: Characters of a chunk.
 CHUNK = 32768
+#: Chunks whose matrices are combined in one place. The longest text that Spark holds has as many groups.
+GROUP = 256
 #: What a character that is no piece costs below the worst piece; it is encoded as bytes.
 UNKNOWN_COST = 10.0
 
@@ -86,60 +91,109 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, None] + right[None]).max(axis=1)
 
 
-def border_states(matrices: list[np.ndarray]) -> list[int]:
-    """Characters that each chunk leaves to the chunk before it, and 0 for the end of the text."""
-    ahead = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)]
+def border_states(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """Characters that each chunk leaves to the chunk before it, from ``enter`` for the first to ``leave`` after the last."""
+    ahead = [np.where(np.arange(len(matrices[0])) == enter, 0.0, -np.inf)]
     for matrix in matrices:
         ahead.append(combine(ahead[-1][None], matrix)[0])
-    states = [0]
+    states = [leave]
     for before, matrix in zip(reversed(ahead[:-1]), reversed(matrices), strict=True):
         states.append(int((before + matrix[:, states[-1]]).argmax()))
     return states[::-1]
 
 
-def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
+def _matrices(table: pa.Table) -> list[np.ndarray]:
+    found = [np.frombuffer(x) for x in table.column("matrix").to_pylist()]
+    return [x.reshape(int(len(x) ** 0.5), -1) for x in found]
+
+
+def _product(table: pa.Table) -> pa.Table:
+    """One matrix for the neighbouring chunks of a group."""
+    made = reduce(combine, _matrices(table.sort_by("part")))
+    return pa.table({"row": table.column("row")[:1], "part": table.column("group")[:1], "matrix": pa.array([made.tobytes()])})
+
+
+def _settle(table: pa.Table) -> pa.Table:
+    """The borders of neighbouring stretches of text between two settled ones."""
+    table = table.sort_by("part")
+    states = border_states(_matrices(table), table.column("enter")[0].as_py(), table.column("leave")[0].as_py())
+    return pa.table({"row": table.column("row"), "part": table.column("part"), "skip": pa.array(states[:-1], pa.int32()), "take": pa.array(states[1:], pa.int32())})
+
+
+def _borders(chunks: DataFrame, group: int) -> DataFrame:
+    """How many characters each chunk (``row``, ``part``, ``matrix``) leaves to the one before (``skip``) and takes from the next (``take``)."""
+    chunks = chunks.select("row", "part", "matrix", F.floor(F.col("part") / group).cast("int").alias("group"))
+    groups = chunks.groupBy("row", "group").applyInArrow(_product, "row long, part int, matrix binary")
+    settled = "row long, part int, skip int, take int"
+    ends = groups.select("*", F.lit(0).alias("enter"), F.lit(0).alias("leave")).groupBy("row").applyInArrow(_settle, settled)
+    return chunks.join(ends.toDF("row", "group", "enter", "leave"), ["row", "group"]).groupBy("row", "group").applyInArrow(_settle, settled)
+
+
+def _spelled(pieces: Pieces, ids: list[list[int]], parts: list[int]) -> list[str]:
+    """What ids spell; the space before the first part of a text is taken off again."""
+    return [text[part == 0 :] for text, part in zip(pieces.processor.decode(ids) if ids else [], parts, strict=True)]
+
+
+def _encoded(pieces: Pieces, texts: list[str], doc_ids: pa.Array, parts: pa.Array, spell: bool) -> pa.RecordBatch:
+    ids = pieces.processor.encode(texts, num_threads=1)
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    made = {"doc_id": doc_ids, "part": parts, "ids": pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))}
+    if spell:
+        made["text"] = pa.array(_spelled(pieces, ids, parts.to_pylist()), pa.string())
+    return pa.RecordBatch.from_pydict(made)
+
+
+def encode_pieces(docs: DataFrame, model: str, chunk: int = CHUNK, group: int = GROUP, spell: bool = False) -> DataFrame:
     """Piece ids of every row of ``docs`` (``doc_id`` long, ``text``), one row per chunk.
 
     ``model`` is the path of a SentencePiece file that every executor can read. Returns ``doc_id``,
-    ``part`` from 0 and ``ids``; a text's ids are those of its parts in order. A null or empty text
-    has one part without ids. Repeated rows are encoded as often as they occur; extra columns are
-    ignored. A space goes before every text that isn't empty, as usual for such vocabularies.
+    ``part`` from 0 and ``ids``, with ``spell`` also ``text``, what :func:`decode_pieces` makes of
+    the ids. A text's ids are those of its parts in order. A null or empty text has one part without
+    ids. Repeated rows are encoded as often as they occur; extra columns are ignored. A space goes
+    before every text that isn't empty, as usual for such vocabularies.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     short = rows.where(F.length("text") <= chunk)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _pieces(model).processor.encode([x and " " + x for x in batch.column("text").to_pylist()], num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.zeros(len(ids), np.int32)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"])
+            for start, texts in slices(batch.column("text")):
+                spaced = [x and " " + x for x in texts.to_pylist()]
+                yield _encoded(_pieces(model), spaced, batch.column("doc_id").slice(start, len(texts)), pa.array(np.zeros(len(texts), np.int32)), spell)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(model)
+        reach = _pieces(model).longest - 1
+        for batch in batches:
+            for i in range(len(batch)):
+                text = " " + batch.column("text")[i].as_py()
+                starts = range(0, len(text), chunk)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([batch.column("doc_id")[i].as_py()] * len(starts), pa.int64()),
+                    "row": pa.array([batch.column("row")[i].as_py()] * len(starts), pa.int64()),
+                    "part": pa.array(range(len(starts)), pa.int32()),
+                    "length": pa.array([min(chunk, len(text) - x) for x in starts], pa.int32()),
+                    "text": pa.array([text[x : x + chunk + reach] for x in starts]),
+                })
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, row, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                text = " " + text
-                for part, start in enumerate(range(0, len(text), chunk)):
-                    own = text[start : start + chunk + pieces.longest - 1]
-                    matrix = pieces.transfer(own, min(chunk, len(text) - start))
-                    yield pa.RecordBatch.from_pydict({"doc_id": [doc_id], "row": [row], "part": pa.array([part], pa.int32()), "length": pa.array([min(chunk, len(text) - start)], pa.int32()), "text": [own], "matrix": [matrix.tobytes()]})
-
-    def settle(table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        matrices = [np.frombuffer(x).reshape(_pieces(model).longest, -1) for x in table.column("matrix").to_pylist()]
-        states = np.array(border_states(matrices), np.int32)
-        return pa.table({"row": table.column("row"), "part": table.column("part"), "skip": states[:-1], "take": states[1:]})
+            lengths = batch.column("length").to_pylist()
+            made = [_pieces(model).transfer(text.as_py(), n).tobytes() for text, n in zip(batch.column("text"), lengths, strict=True)]
+            yield batch.append_column("matrix", pa.array(made, pa.binary()))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t[s : n + e] for t, n, s, e in zip(*(batch.column(c).to_pylist() for c in ("text", "length", "skip", "take")), strict=True)]
-            ids = _pieces(model).processor.encode(texts, num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"])
+            for start, texts in slices(batch.column("text")):
+                own = batch.slice(start, len(texts))
+                ends = zip(texts.to_pylist(), *(own.column(c).to_pylist() for c in ("length", "skip", "take")), strict=True)
+                yield _encoded(_pieces(model), [t[s : n + e] for t, n, s, e in ends], own.column("doc_id"), own.column("part"), spell)
 
     giant = rows.where(F.length("text") > chunk).select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    chunks = stored(giant.mapInArrow(cut, "doc_id long, row long, part int, length int, text string, matrix binary"), "text-chunks")
-    borders = chunks.select("row", "part", "matrix").groupBy("row").applyInArrow(settle, "row long, part int, skip int, take int")
-    schema = "doc_id long, part int, ids array<int>"
-    return short.mapInArrow(encode, schema).union(chunks.drop("matrix").join(borders, ["row", "part"]).mapInArrow(finish, schema))
+    cuts = "doc_id long, row long, part int, length int, text string"
+    spread = giant.mapInArrow(cut, cuts).repartition(task_count(docs), "row", "part")
+    chunks = stored(spread.mapInArrow(measure, f"{cuts}, matrix binary"), "text-chunks")
+    schema = "doc_id long, part int, ids array<int>" + ", text string" * spell
+    return short.mapInArrow(encode, schema).union(chunks.drop("matrix").join(_borders(chunks, group), ["row", "part"]).mapInArrow(finish, schema))
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -150,9 +204,10 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids").to_pylist()
-            pieces = _pieces(model).processor
-            texts = [None if x is None else pieces.decode(x)[part == 0 :] for x, part in zip(ids, batch.column("part").to_pylist(), strict=True)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            for start in range(0, len(batch), 256):
+                own = batch.slice(start, 256)
+                ids = own.column("ids").to_pylist()
+                texts = _spelled(_pieces(model), [x or [] for x in ids], own.column("part").to_pylist())
+                yield own.append_column("text", pa.array([None if x is None else text for x, text in zip(ids, texts, strict=True)], pa.string()))
 
     return encoded.select("doc_id", "part", "ids").mapInArrow(decode, "doc_id long, part int, ids array<int>, text string")

@@ -14,7 +14,7 @@ from blotter.llm.jaccard_join import similar_documents
 from blotter.llm.merkle_manifest import digest_of, folded, merkle_manifest
 from blotter.llm.packing import pack_documents
 from blotter.llm.passage_dedup import without_repeated_passages
-from blotter.llm.piece_encoding import decode_pieces, encode_pieces
+from blotter.llm.piece_encoding import encode_pieces
 from blotter.llm.quality import score_quality
 from blotter.llm.routed_search import approximate_neighbours
 from blotter.llm.spelling_variants import LOSS, spelling_variants, word_counts
@@ -92,7 +92,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece counts and checksums of every document's ids and of the text they decode to, per part."""
     model = vocabulary("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents"), model), model)
+    decoded = encode_pieces(read_table(spark, tables_dir, "documents"), model, spell=True)
     return decoded.select("doc_id", "part", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.length("text").alias("n_chars"), F.crc32("text").alias("text_crc32"))
 
 

@@ -38,10 +38,10 @@ def test_packing_takes_a_million_spaces(documents, ranks):
     assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
 
 
-@pytest.mark.parametrize("chunk", [17, 100, 32768])
-def test_pieces_decode_to_the_text_and_do_not_depend_on_chunks(documents, piece_model, chunk):
+@pytest.mark.parametrize(("chunk", "group"), [(17, 3), (100, 256), (32768, 256)])
+def test_pieces_decode_to_the_text_and_do_not_depend_on_chunks(documents, piece_model, chunk, group):
     texts = [x if x is None else x[:700] for x in ODD_TEXTS]
-    rows = decode_pieces(encode_pieces(documents(*texts), piece_model, chunk), piece_model).collect()
+    rows = decode_pieces(encode_pieces(documents(*texts), piece_model, chunk, group), piece_model).collect()
     whole = Pieces(piece_model).processor
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.part)
@@ -50,6 +50,19 @@ def test_pieces_decode_to_the_text_and_do_not_depend_on_chunks(documents, piece_
         assert sum(map(whole.get_score, ids)) == sum(map(whole.get_score, whole.encode(" " + text if text else "")))
 
 
+def test_giant_text_is_encoded_like_the_whole(documents, piece_model):
+    draw = random.Random(3)
+    text = " ".join(draw.choice(["water", "unbelievable", "straße", "x1", "the", "\n", "漢字"]) for _ in range(60_000))
+    rows = encode_pieces(documents(text, None, text), piece_model, spell=True).orderBy("doc_id", "part").collect()
+    whole = Pieces(piece_model).processor
+    best = sum(map(whole.get_score, whole.encode(" " + text)))
+    for doc_id in (0, 2):
+        own = [r for r in rows if r.doc_id == doc_id]
+        assert len(own) > 5 and "".join(r.text for r in own) == text
+        assert sum(whole.get_score(x) for r in own for x in r.ids) == pytest.approx(best)
+    assert encode_pieces(documents(text).limit(0), piece_model).count() == 0
+
+
 def test_marginals_match_all_taggings():
     draw = np.random.default_rng(1)
     scores, moves, first = draw.normal(size=7), draw.normal(size=(2, 2)), np.array([1, 0, 0, 1, 0, 0, 0], bool)
