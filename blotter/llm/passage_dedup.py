@@ -27,7 +27,9 @@ LEAST_WORDS = 20
 REACH = 40
 
 _STEPS = np.random.default_rng(13).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_ROWS = "value long, doc_id long, place long, again boolean"
+# What differs between the rows of a text stands side by side: the value and the lower half of the
+# place. The rest repeats from row to row, so shuffled rows compress to about 14 bytes.
+_ROWS = "doc_id long, value long, place long, again boolean"
 
 
 def _sequences(words: np.ndarray, n: int) -> np.ndarray:
@@ -39,7 +41,7 @@ def _sequences(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def _rows(values: np.ndarray, places: np.ndarray, ends: np.ndarray, batch: pa.RecordBatch, both: bool) -> pa.RecordBatch:
-    """Values with document and place: the word's number in the upper half, the text's checksum in the lower.
+    """Values with document and place: the text's checksum in the upper half, the word's number in the lower.
 
     ``again`` marks values that the same text has before, with ``both`` also their first place. Only
     the first place keeps the value, so a text adds one row to a common value.
@@ -51,10 +53,10 @@ def _rows(values: np.ndarray, places: np.ndarray, ends: np.ndarray, batch: pa.Re
     later = np.ones(len(places), bool)
     later[first] = False
     texts, ids = batch.column("version").to_numpy()[owner], batch.column("doc_id").to_numpy()[owner]
-    places = number << 32 | texts
+    places = texts << 32 | number
     values = np.where(later, mix(places.astype(np.uint64) + mix(ids.astype(np.uint64)), 3), values)
     again = counts[which] > 1 if both else later
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(ids), pa.array(places), pa.array(again)], ["value", "doc_id", "place", "again"])
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64)), pa.array(places), pa.array(again)], ["doc_id", "value", "place", "again"])
 
 
 def _marks(least_words: int):
@@ -170,8 +172,8 @@ def _without_repeats(names: list[str], percent: int, least_words: int):
 
 def _by_text(rows: DataFrame, name: str) -> DataFrame:
     """The word numbers of ``rows``, gathered per text."""
-    version = F.col("place").bitwiseAND(F.lit(2**32 - 1)).alias("version")
-    return rows.groupBy("doc_id", version).agg(F.collect_set(F.shiftright("place", 32)).alias(name))
+    version = F.shiftrightunsigned("place", 32).alias("version")
+    return rows.groupBy("doc_id", version).agg(F.collect_set(F.col("place").bitwiseAND(F.lit(2**32 - 1))).alias(name))
 
 
 def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
