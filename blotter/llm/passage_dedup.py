@@ -2,8 +2,9 @@
 
 Texts are compared as sequences of words, so line ends do not matter. Minimum hashes of the words
 mark the same places in every copy of a passage. Around places that occur more than once, all word
-shingles are compared, which gives each repeat's exact words. The first occurrence stays, in order
-of ``doc_id`` and position; the others are cut out of their documents.
+shingles are compared, which gives each repeat's exact words. Texts that an earlier document holds
+whole are known by one hash and need no such comparison. The first occurrence stays, in order of
+``doc_id`` and position; the others are cut out of their documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ LEAST_WORDS = 20
 #: Words compared on each side of a marked place; more than lie between the marks of an edited copy.
 REACH = 40
 
+#: Stands for all words of a text in place of a word's number.
+WHOLE = 2**32 - 1
+
 _STEPS = np.random.default_rng(13).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # What differs between the rows of a text stands side by side: the value and the lower half of the
 # place. The rest repeats from row to row, so shuffled rows compress to about 14 bytes.
@@ -59,8 +63,20 @@ def _rows(values: np.ndarray, places: np.ndarray, ends: np.ndarray, batch: pa.Re
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64)), pa.array(places), pa.array(again)], ["doc_id", "value", "place", "again"])
 
 
+def _whole(batch: pa.RecordBatch, values: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for all words of each text, with its value; without values, rows that repeat for certain."""
+    ids, places = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy() << 32 | WHOLE
+    again = np.full(len(ids), values is None)
+    if values is None:
+        values = mix(places.astype(np.uint64) + mix(ids.astype(np.uint64)), 3)
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64)), pa.array(places), pa.array(again)], ["doc_id", "value", "place", "again"])
+
+
 def _marks(least_words: int):
-    """Places with the least hash of a window; equal runs of ``least_words`` - 1 words share at least one."""
+    """Places with the least hash of a window; equal runs of ``least_words`` - 1 words share at least one.
+
+    Texts of ``least_words`` or more also give a hash of all they hold.
+    """
     size = max(1, min(9, least_words // 2))
     window = least_words - size
 
@@ -75,7 +91,12 @@ def _marks(least_words: int):
                 left = found.ends[np.searchsorted(found.ends, first, "right")] - first
                 first = first[left >= least_words - 1]
                 least = np.lib.stride_tricks.sliding_window_view(values, window)[first].argmin(axis=1)
-                yield _rows(values, np.unique(first + least), found.ends, batch.slice(start, len(texts)), both=True)
+                own = batch.slice(start, len(texts))
+                yield _rows(values, np.unique(first + least), found.ends, own, both=True)
+                counts = np.diff(found.ends, prepend=0)
+                long = counts >= least_words
+                begin, end = found.starts[(found.ends - counts)[long]], found.stops[found.ends[long] - 1]
+                yield _whole(own.filter(pa.array(long)), mix(found.hashes(begin, end), 5))
 
     return run
 
@@ -86,6 +107,11 @@ def _shingles_near(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[
         batch = batch.filter(batch.column("marks").is_valid())
         columns = [batch.column("id"), batch.column("version"), batch.column("row").flatten()[text_at], batch.column("marks")]
         batch = pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "text", "marks"])
+        lengths = batch.column("marks").value_lengths().to_numpy()
+        copies = np.zeros(len(batch), bool)
+        copies[np.repeat(np.arange(len(batch)), lengths)[batch.column("marks").flatten().to_numpy() == WHOLE]] = True
+        yield _whole(batch.filter(pa.array(copies)))
+        batch = batch.filter(pa.array(~copies))
         for start, texts in slices(batch.column("text")):
             own = batch.slice(start, len(texts))
             found = Words(texts)
@@ -137,6 +163,8 @@ def _cut(text: bytes, shingles: np.ndarray, percent: int, least_words: int) -> t
     """A text without its repeats, and where they were, in characters."""
     found = Words(pa.array([text], pa.binary()))
     starts, stops = found.starts, found.stops
+    if WHOLE in shingles:
+        shingles = np.arange(len(starts) - WORDS + 1)
     breaks = np.cumsum(np.frombuffer(text, np.uint8) == 0x0A)
     line = breaks[starts]
     kept, places, done, chars = [], [], 0, 0
@@ -173,7 +201,7 @@ def _without_repeats(names: list[str], percent: int, least_words: int):
 def _by_text(rows: DataFrame, name: str) -> DataFrame:
     """The word numbers of ``rows``, gathered per text."""
     version = F.shiftrightunsigned("place", 32).alias("version")
-    return rows.groupBy("doc_id", version).agg(F.collect_set(F.col("place").bitwiseAND(F.lit(2**32 - 1))).alias(name))
+    return rows.groupBy("doc_id", version).agg(F.collect_set(F.col("place").bitwiseAND(F.lit(WHOLE))).alias(name))
 
 
 def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -188,7 +216,9 @@ def without_repeated_passages(docs: DataFrame, percent: int = PERCENT, least_wor
     version = F.crc32(F.col("text").cast("binary"))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), version.alias("version"))
     same = Window.partitionBy("value")
-    marks = texts.mapInArrow(_marks(least_words), _ROWS).withColumn("n", F.count("*").over(same)).where("n > 1 OR again")
+    marks = texts.mapInArrow(_marks(least_words), _ROWS).withColumns({"n": F.count("*").over(same), "first": F.min("doc_id").over(same)})
+    is_whole = F.col("place").bitwiseAND(F.lit(WHOLE)) == WHOLE
+    marks = marks.where(F.when(is_whole, F.col("doc_id") > F.col("first")).otherwise((F.col("n") > 1) | F.col("again")))
     # Both joins have the same left side, so the texts are shuffled once.
     docs = docs.drop("cut_passages")
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), version.alias("version"))

@@ -132,3 +132,14 @@ def test_passages_of_short_lines_are_cut(documents):
     docs = documents(f"{own[0]}\n{verse}\n{own[1]}", f"{own[2]}\n{verse}\n{own[3]}")
     found = [r.text for r in without_repeated_passages(docs).orderBy("doc_id").collect()]
     assert found == [f"{own[0]}\n{verse}\n{own[1]}", f"{own[2]}\n{own[3]}"]
+
+
+def test_copies_of_whole_texts_are_cut_and_still_count_for_others(documents):
+    draw = random.Random(11)
+    passage, own = " ".join(_words(draw, 30)), " ".join(_words(draw, 25))
+    text, short, rest = f"{own}\n{passage}", " ".join(_words(draw, 19)), " ".join(_words(draw, 15))
+    docs = documents(text, f"  {text}\n", short, short, passage, text, f"{own} {rest}")
+    rows = without_repeated_passages(docs.union(docs)).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == 14 and [found[i].text.strip() for i in range(7)] == [text, "", short, short, "", "", rest]
+    assert [(c.start, c.stop) for c in found[5].cut_passages] == [(0, len(text))]
