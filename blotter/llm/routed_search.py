@@ -113,7 +113,8 @@ def approximate_neighbours(vectors: DataFrame, is_query, k: int, sample: int = S
     queries. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, exact for those found;
     ties go to the smaller ``vec_id``. Vectors of zeros and those that ``vectors.usable`` leaves out
     take no part. Every vector is filed, in one part; ``parts`` is a power of two. Queries visit
-    further parts where the likeliest ones hold fewer than ``k`` vectors.
+    further parts where the likeliest ones may hold too few vectors. A table of at most
+    ``NEIGHBOURS`` times ``parts`` vectors is searched whole, so its result is exact.
     """
     rows = stored(usable(vectors, allow_zero=False), "search-vectors")
     ids = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
@@ -157,9 +158,10 @@ def approximate_neighbours(vectors: DataFrame, is_query, k: int, sample: int = S
     filed = stored(routed(rows, 1), "filed-vectors")
     sizes = {x["part"]: x["count"] for x in filed.groupBy("part").count().collect()}
     visits = router.visits
-    while visits < len(sizes) and sum(sorted(sizes.values())[:visits]) <= k:
+    # Parts may be empty, and a query may visit the smallest ones.
+    held = sorted(sizes.get(part, 0) for part in range(router.weights.shape[1]))
+    while visits < len(held) and sum(held[:visits]) <= k:
         visits += 1
-    visits = router.weights.shape[1] if visits >= len(sizes) else visits
     queries = routed(rows.where(is_query), visits).withColumnRenamed("vec_id", "query_id")
     found = search_cells(filed, queries, search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

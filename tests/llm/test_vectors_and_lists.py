@@ -48,6 +48,15 @@ def test_routed_search_finds_nine_of_ten(spark):
     assert approximate_neighbours(vectors.limit(0), F.col("vec_id") % 20 == 0, k=20).count() == 0
 
 
+def test_routed_search_fills_its_lists_where_parts_are_empty(spark):
+    # Ten directions only, each a block of equal vectors, so that most parts stay empty or small.
+    directions = np.random.default_rng(8).normal(size=(10, 6))
+    values = np.repeat(directions, [300, 40, 30, 8, 7, 6, 5, 4, 3, 2], axis=0)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    rows = approximate_neighbours(vectors, F.col("vec_id") % 5 == 0, k=20, recall=0.1).collect()
+    assert len(rows) == 81 * 20
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda month: dt.datetime(2024, month, 1)
     entries = [("Bad.example", "spam", True, day(2)), ("bad.example", "spam", False, day(4)), ("bad.example", "spam", True, day(6)), ("bad.example", "ads", True, day(6)), (None, "spam", True, day(1))]
