@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 LONGEST_TEXT = 20_000
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, *columns: str, unlabelled: int = 0) -> pa.Table:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> pa.Table:
     """At most ``per_class`` texts of either value of ``label`` (1 or 0), drawn by a hash of the id.
 
-    Up to ``unlabelled`` further texts, whatever their labels, come along with label -1. Returns
-    ``doc_id``, ``text``, ``label`` and the named further columns of ``docs``. The draw is
-    the same in every run. Empty texts and texts of over ``LONGEST_TEXT`` characters are not drawn.
+    Returns ``doc_id``, ``text`` and ``label``. The draw is the same in every run. Empty texts
+    and texts of over ``LONGEST_TEXT`` characters are not drawn.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
-    texts = docs.where(F.length("text").between(1, LONGEST_TEXT)).select("doc_id", "text", *columns)
+    texts = docs.where(F.length("text").between(1, LONGEST_TEXT)).select("doc_id", "text")
     ids = texts.select("doc_id").join(known, F.col("doc_id") == F.col("_id")).select("_id", "label").distinct()
     draw = [ids.where(F.col("label") == x).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for x in (0, 1)]
-    others = texts.select(F.col("doc_id").alias("_id"), F.lit(-1).alias("label")).orderBy(F.xxhash64("_id", F.lit(1)), "_id").limit(unlabelled)
-    drawn = draw[0].union(draw[1]).union(others)
+    drawn = draw[0].union(draw[1])
     return texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).drop("_id").orderBy("doc_id", "text").toArrow()

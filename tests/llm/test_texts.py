@@ -108,6 +108,31 @@ def test_quality_of_unseen_texts(spark):
     assert len(found) == 122 and all(0 <= x <= 1 for x in found.values())
 
 
+def test_quality_takes_odd_rows_and_clashing_columns(spark):
+    # Made-up texts: shouting ones are labelled bad. A very long one and repeated rows are among the unlabelled.
+    calm, loud = "a quiet river runs past old stone houses", "BUY NOW!! CHEAP!! 99% OFF!!"
+    rows = [(i, calm if i % 2 else loud, "x", i, i) for i in range(60)]
+    rows += [(100, f"{calm} " * 20_000, "x", None, 1), (101, loud, None, 1, None), (101, loud, None, 1, None), (None, None, None, None, None), (102, "", "x", 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string, of long, least long")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(40)), (41, 0), (41, 1), (43, None), (44, 7), (None, 1)], "doc_id long, quality int")
+    found = score_quality(docs, labels, ["label", "of"]).collect()
+    assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in found if r.doc_id is not None and r.doc_id < 60)
+    assert len({r.score for r in found if r.doc_id == 101}) == 1
+    assert {r.score for r in score_quality(docs, labels.limit(0), ["label"]).collect()} == {0.5}
+    assert score_quality(docs.limit(0), labels, []).count() == 0
+
+
+def test_each_quality_view_learns_from_texts_that_the_other_labels(spark):
+    # Made-up pages: only pages of the sites a and b are labelled; c and d are known by their style alone.
+    style = {"a": "a quiet river runs past old houses", "b": "BUY NOW!! 99% OFF!!"}
+    style |= {"c": style["a"], "d": style["b"]}
+    rows = [(i, style["abcd"[i % 4]], "abcd"[i % 4]) for i in range(400)] + [(900, None, "c"), (901, None, "d")]
+    labels = spark.createDataFrame([(i, 1 - i % 4) for i in range(400) if i % 4 < 2], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, site string"), labels, ["site"]).collect()}
+    assert found[900] > found[901]
+
+
 def test_surrogates_keep_type_identity_and_the_rest_of_the_text(documents):
     # Made-up persons, addresses and secrets.
     texts = ["Mrs Ada Bell, ada@bell.example, 10.0.0.1", "Mr Bob Hill wrote to ada@bell.example: password=hunter2x", "Г-жа Иванова +1 (555) 010-9999", None, "", "plain words, 12 of them"]
