@@ -125,12 +125,13 @@ def test_quality_takes_odd_rows_and_clashing_columns(spark):
 
 def test_each_quality_view_learns_from_texts_that_the_other_labels(spark):
     # Made-up pages: only pages of the sites a and b are labelled; c and d are known by their style alone.
+    # It takes about a thousand labels until a view is certain enough to teach.
     style = {"a": "a quiet river runs past old houses", "b": "BUY NOW!! 99% OFF!!"}
     style |= {"c": style["a"], "d": style["b"]}
-    rows = [(i, style["abcd"[i % 4]], "abcd"[i % 4]) for i in range(400)] + [(900, None, "c"), (901, None, "d")]
-    labels = spark.createDataFrame([(i, 1 - i % 4) for i in range(400) if i % 4 < 2], "doc_id long, quality int")
+    rows = [(i, style["abcd"[i % 4]], "abcd"[i % 4]) for i in range(4000)] + [(9000, None, "c"), (9001, None, "d")]
+    labels = spark.createDataFrame([(i, 1 - i % 4) for i in range(4000) if i % 4 < 2], "doc_id long, quality int")
     found = {r.doc_id: r.score for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, site string"), labels, ["site"]).collect()}
-    assert found[900] > found[901]
+    assert found[9000] > 0.5 > found[9001]
 
 
 def test_surrogates_keep_type_identity_and_the_rest_of_the_text(documents):
