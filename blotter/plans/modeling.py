@@ -1,8 +1,8 @@
 """Model jobs: samples and splits of clean incidents, encoders, features, fits and scores.
 
-Splits are computed once and checkpointed under the shared folder, so the
-many passes of a fit read materialised rows instead of re-running the
-cleaning shuffle, and a lost executor recomputes from the checkpoint.
+Splits are a column over the stored clean incidents, which are written once for
+each version of the feed. Bounds, sizes and the many passes of a fit read stored
+columns instead of cleaning the feed again, and so does the recovery of a lost executor.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from blotter.models.backtest import backtest
 from blotter.models.features import CATEGORICAL, TimeFeatures, feature_pipeline, indexer
 from blotter.operators import metrics, splits
 from blotter.operators.splits import SAMPLE_SALT, SPLIT_SALT
-from blotter.plans.inputs import clean, with_clean
+from blotter.plans.inputs import clean, stored_incidents, with_clean
 
 SCORE_COLUMNS = ["id", "split", "label", "probability", "prediction"]
 
 
 def split_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean incidents with their time-based split, checkpointed."""
-    return splits.temporal_split(clean(spark, tables_dir)).checkpoint()
+    """Stored clean incidents with their time-based split."""
+    return splits.temporal_split(stored_incidents(spark, tables_dir))
 
 
 def _train(split_df: DataFrame) -> DataFrame:
@@ -49,17 +49,17 @@ def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split at 70% and 85% of the clean incidents' time span (random split when too few rows)."""
-    return splits.temporal_split(clean(spark, tables_dir)).select("id", "date_ts", "split")
+    return split_incidents(spark, tables_dir).select("id", "date_ts", "split")
 
 
 def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, positive rows and positive rate of train, val and test."""
-    return splits.split_profile(splits.temporal_split(clean(spark, tables_dir)))
+    return splits.split_profile(split_incidents(spark, tables_dir))
 
 
 def trainability_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the training split is big and varied enough, per model family."""
-    split_df = splits.temporal_split(clean(spark, tables_dir))
+    split_df = split_incidents(spark, tables_dir)
     return splits.trainability_guard(split_df.filter(F.col("split") == F.lit("train")))
 
 

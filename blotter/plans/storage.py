@@ -23,7 +23,7 @@ from blotter.operators.cleaning import clean_incidents, incident_rejects
 from blotter.operators.merge import MERGED_COLUMNS, merge_counts, resolve_updates
 from blotter.operators.profile import count_by, mean_label_by
 from blotter.operators.trends import trend_order, trend_report
-from blotter.plans.inputs import PARSED_TIME_SQL, clean, crime_families, shared_store, store_clean, with_clean
+from blotter.plans.inputs import PARSED_TIME_SQL, crime_families, shared_store, store_clean, stored_incidents, with_clean
 from blotter.sources import (
     append_audit_rows,
     clear_partitions,
@@ -160,8 +160,9 @@ def clean_and_store_incidents(spark: SparkSession, tables_dir: str) -> DataFrame
 def csv_snapshot(spark: SparkSession, tables_dir: str, n: int = SNAPSHOT_ROWS) -> DataFrame:
     """The ``n`` clean rows with the smallest id (as text), written as one CSV and read back as text."""
     path = fresh_work_path(spark, "incidents-snapshot")
-    write_snapshot_csv(clean(spark, tables_dir), path, ["id"], n)
-    text_schema = ", ".join(f"{c} string" for c in [*schema.CLEAN_COLUMNS, "updated_on"])
+    columns = [*schema.CLEAN_COLUMNS, "updated_on"]
+    write_snapshot_csv(stored_incidents(spark, tables_dir).select(*columns), path, ["id"], n)
+    text_schema = ", ".join(f"{c} string" for c in columns)
     return spark.read.schema(text_schema).option("header", True).csv(path).select(*SNAPSHOT_COLUMNS)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schema
+from blotter.config import fresh_work_path
 
 
 def write_partitioned(
@@ -133,13 +134,35 @@ def write_full_snapshot_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
 
 
+def nth_row(df: DataFrame, order_by: Sequence[str], n: int) -> Row | None:
+    """The ``order_by`` values of the ``n``-th row (from 1) in that order, nulls first; None if there are fewer rows.
+
+    The keys are dealt into ranges and stored. Counts of the ranges tell which one holds the row,
+    so no task sorts more than one range.
+    """
+    path = fresh_work_path(df.sparkSession, "ranges")
+    keys = df.select(*order_by)
+    keys.repartitionByRange(*order_by).select(F.struct(*order_by).alias("key"), F.spark_partition_id().alias("range")).write.parquet(path)
+    ranges = df.sparkSession.read.parquet(path)
+    before = 0
+    for found in ranges.groupBy("range").count().orderBy("range").collect():
+        if before + found["count"] >= n:
+            return ranges.where(F.col("range") == found["range"]).orderBy("key").offset(n - before - 1).first()["key"]
+        before += found["count"]
+    return None
+
+
 def write_snapshot_csv(df: DataFrame, path: str, order_by: Sequence[str], n: int) -> DataFrame:
     """Overwrite a CSV snapshot of the first ``n`` rows in ``order_by`` order, as one file.
 
-    ``orderBy().limit()`` plans a distributed top-k (``TakeOrderedAndProject``):
-    each task keeps its own best ``n`` before one task merges them. Timestamps
-    print as ``yyyy-MM-dd HH:mm:ss``; nulls print as empty fields.
+    Rows behind the ``n``-th are dropped where they are read, so the task that writes the file gets
+    about ``n`` rows in all, whatever the number of tasks before it. ``df`` is read twice: pass a
+    stored table. Timestamps print as ``yyyy-MM-dd HH:mm:ss``; nulls print as empty fields.
     """
+    last = nth_row(df, order_by, n) if n > 0 else None
+    if last is not None:
+        end = F.struct(*(F.lit(last[c]).cast(df.schema[c].dataType).alias(c) for c in order_by))
+        df = df.where(F.struct(*order_by) <= end)
     top = df.orderBy(*order_by).limit(n)
     top.coalesce(1).write.mode("overwrite").options(**SNAPSHOT_OPTIONS).csv(path)
     return top

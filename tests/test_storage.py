@@ -12,6 +12,7 @@ from blotter import schema
 from blotter.operators.cleaning import clean_incidents
 from blotter.plans.storage import apply_updates, ensure_store, ingest_clean_store
 from blotter.sources import read_first_available, read_stored_incidents, write_partitioned, write_snapshot_csv
+from blotter.sources.sinks import nth_row
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -109,6 +110,24 @@ def test_snapshot_keeps_the_smallest_ids_as_text(spark, scratch):
     assert back.first()["primary_type"] == "THEFT "
 
 
+def test_nth_row_equals_a_sort(spark):
+    # Keys with a null, ties and a value that holds most rows.
+    rows = [(k, i) for i, k in enumerate([None, "b", "a", "c", "", "b"] + ["m"] * 50)]
+    df = spark.createDataFrame(rows, "k string, i int").repartition(5)
+    ranked = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    for n in (1, 2, 5, 30, len(rows)):
+        assert tuple(nth_row(df, ["k", "i"], n)) == ranked[n - 1]
+        assert nth_row(df, ["k"], n)["k"] == ranked[n - 1][0]
+    assert nth_row(df, ["k"], len(rows) + 1) is None and nth_row(df.limit(0), ["k"], 1) is None
+
+
+def test_snapshot_of_ties_and_nulls_has_n_rows(spark, scratch):
+    df = spark.createDataFrame([("b", 1), (None, 2), ("b", 3), ("b", 4), ("c", 5)], "id string, v int")
+    for n, ids in ((0, []), (1, [None]), (3, [None, "b", "b"]), (9, [None, "b", "b", "b", "c"])):
+        top = write_snapshot_csv(df, os.path.join(scratch, f"top-{n}"), ["id"], n)
+        assert [r["id"] for r in top.collect()] == ids
+
+
 def test_source_fallback_and_failure(spark, tiny, scratch):
     missing = os.path.join(scratch, "nowhere")
     real = os.path.join(tiny, "incidents.parquet")
