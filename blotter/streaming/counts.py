@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,6 +71,20 @@ def _period(df: DataFrame) -> DataFrame:
     return df.withColumn("period", F.col("year").cast("string"))
 
 
+def without_near_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` without repeats inside one Arrow batch (10,000 rows by default), before any shuffle.
+
+    Duplicate removal in a stream has no such first step of its own, so all rows of an id that fills
+    a third of the feed would go to one task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def maintain_quality_by_year(
     spark: SparkSession, raw_stream: DataFrame, measures_path: str, distinct_path: str, checkpoint: str,
     available_now: bool = True,
@@ -76,8 +93,9 @@ def maintain_quality_by_year(
 
     * per period: row count, null times, flag sums, time bounds (state of one
       row per period);
-    * per period: distinct ids, via ``dropDuplicates(period, id)`` then a
-      count, with the seen (period, id) keys kept in the state store.
+    * per period: distinct ids, reduced where they are read, then via
+      ``dropDuplicates(period, id)`` and a count, with the seen (period, id)
+      keys kept in the state store.
     Both emit their small per-period results in complete mode, and each
     trigger overwrites the result table, so a replayed trigger writes the
     same rows again.
@@ -92,7 +110,7 @@ def maintain_quality_by_year(
         F.max("date_ts").alias("max_date"),
     )
     distinct_ids = (
-        parsed.filter(F.col("id").isNotNull())
+        without_near_repeats(parsed.filter(F.col("id").isNotNull()).select("period", "id"))
         .dropDuplicates(["period", "id"])
         .groupBy("period")
         .agg(F.count(F.lit(1)).alias("distinct_ids"))

@@ -15,6 +15,7 @@ from blotter.operators.quality import quality_by_period
 from blotter.plans.inputs import store_clean
 from blotter.sources import read_stored_incidents, read_table
 from blotter.streaming import audit, counts, incidents
+from blotter.streaming.counts import without_near_repeats
 from blotter.streaming.feeds import file_stream
 
 
@@ -104,3 +105,11 @@ def test_quality_and_daily_count_streams_match_batch(spark, tiny, scratch):
     once = counts.daily_counts(counts.countable_rows(raw))
     cols = ["day", "primary_type", "incident_count", "arrests"]
     assert _rows(counts.read_daily_counts(spark, sink), cols) == _rows(once, cols)
+
+
+def test_a_hot_id_is_reduced_before_the_shuffle(spark):
+    rows = spark.range(0, 60_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS id", "if(id % 2 = 0, '2024', NULL) AS period")
+    reduced = without_near_repeats(rows)
+    assert reduced.where("id = -1").count() <= 2 * 4 * 2
+    assert reduced.distinct().exceptAll(rows.distinct()).isEmpty() and rows.distinct().exceptAll(reduced.distinct()).isEmpty()
+    assert without_near_repeats(rows.limit(0)).count() == 0
