@@ -19,12 +19,12 @@ from blotter.llm.vectors import Best, matrix, search_cells, usable
 
 #: Vectors that the graph and the classifier are made from at most.
 SAMPLE = 8192
-#: Parts of the graph.
-PARTS = 16
+#: Fewest and most parts of the graph; the sample has at least 32 vectors for each.
+PARTS = (16, SAMPLE // 32)
 #: Neighbours of a vector in the graph.
 NEIGHBOURS = 20
 #: Share of the sample's neighbours that the visited parts must hold; sets how many parts a query visits.
-RECALL = 0.97
+RECALL = 0.94
 
 
 class Router(NamedTuple):
@@ -81,7 +81,13 @@ def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: i
     return part
 
 
-def fit_router(vectors: np.ndarray, parts: int = PARTS, recall: float = RECALL) -> Router:
+def parts_for(count: int) -> int:
+    """Parts for a table of ``count`` vectors: a power of two that grows with the square root of the table."""
+    least, most = PARTS
+    return min(most, max(least, 1 << max(0, int(np.ceil(np.log2(max(count, 1)) / 2)) - 3)))
+
+
+def fit_router(vectors: np.ndarray, parts: int = PARTS[0], recall: float = RECALL) -> Router:
     """Learn the parts from a sample and choose how many of them a query visits."""
     if len(vectors) <= NEIGHBOURS * parts:
         return Router(np.zeros((vectors.shape[1] + 1, 1)), 1)
@@ -106,22 +112,23 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, recall: float = RECALL)
     return Router(weights, int(np.searchsorted(held, recall)) + 1)
 
 
-def approximate_neighbours(vectors: DataFrame, is_query, k: int, sample: int = SAMPLE, parts: int = PARTS, recall: float = RECALL) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, is_query, k: int, sample: int = SAMPLE, parts: int | None = None, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors (largest inner product) found for every query vector.
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows for which the column ``is_query`` holds are the
     queries. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, exact for those found;
     ties go to the smaller ``vec_id``. Vectors of zeros and those that ``vectors.usable`` leaves out
-    take no part. Every vector is filed, in one part; ``parts`` is a power of two. Queries visit
-    further parts where the likeliest ones may hold too few vectors. A table of at most
-    ``NEIGHBOURS`` times ``parts`` vectors is searched whole, so its result is exact.
+    take no part. Every vector is filed, in one part; ``parts`` is a power of two, by
+    default that of :func:`parts_for`. Queries visit further parts where the likeliest ones may hold
+    too few vectors. A table of at most ``NEIGHBOURS`` times ``parts`` vectors is searched whole, so
+    its result is exact.
     """
     rows = stored(usable(vectors, allow_zero=False), "search-vectors")
     ids = rows.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
     drawn = rows.join(F.broadcast(ids), "vec_id").orderBy("vec_id").select("vector").toArrow()
     if not drawn.num_rows:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    router = fit_router(matrix(drawn), parts, recall)
+    router = fit_router(matrix(drawn), parts or parts_for(rows.count()), recall)
 
     def route(visits: int):
         def run(batches):

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from blotter.llm.exact_search import exact_top_k
-from blotter.llm.routed_search import approximate_neighbours
+from blotter.llm.routed_search import approximate_neighbours, fit_router, parts_for
 from blotter.llm.url_lists import judge_captures
 
 
@@ -67,3 +67,18 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     found = {(r.url, r.fetched_at): r.categories for r in rows}
     assert [found[x] for x in captures] == [[], ["spam"], ["spam"], [], ["ads", "spam"], [], [], [], []]
     assert all(r.blocked == bool(r.categories) for r in rows)
+
+
+def test_clustered_vectors_are_found_in_few_of_many_parts(spark):
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(100, 16))
+    vectors = centres[draw.integers(0, 100, 6000)] + 0.4 * draw.normal(size=(6000, 16))
+    assert [parts_for(n) for n in (0, 1000, 60_000, 10**6, 10**12)] == [16, 16, 32, 128, 256]
+    router = fit_router(vectors, 32)
+    assert router.visits <= 8
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = approximate_neighbours(table, F.col("vec_id") % 100 == 0, k=20, parts=32).toPandas()
+    scores = vectors[::100] @ vectors.T
+    scores[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+    best = {(100 * i, x) for i, row in enumerate(scores) for x in np.argsort(-row)[:20]}
+    assert len(found) == 1200 and len(best & set(zip(found["query_id"], found["vec_id"], strict=True))) >= 0.9 * 1200
