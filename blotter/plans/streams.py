@@ -13,7 +13,7 @@ from blotter import schema
 from blotter.config import fresh_work_path
 from blotter.operators.merge import MERGED_COLUMNS
 from blotter.plans.inputs import PARSED_INCIDENTS_SQL, store_clean
-from blotter.plans.runs import PROJECT_ROOT, RUN_AUDIT_SQL
+from blotter.plans.runs import PROJECT_ROOT, RUN_AUDIT_SQL, read_stage_audit
 from blotter.plans.reports import QUALITY_BY_YEAR_SQL
 from blotter.plans.storage import CLEAN_AND_STORE_INCIDENTS_SQL, MERGE_INCIDENT_UPDATES_SQL
 from blotter.sources import read_stored_incidents
@@ -64,7 +64,7 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit.append_audit_stream(
         spark, _feed(spark, tables_dir, "pipeline_log"), f"{root}/audit", PROJECT_ROOT, f"{root}/checkpoint"
     )
-    return spark.read.schema(schema.PIPELINE_LOG).parquet(f"{root}/audit").select(
+    return read_stage_audit(spark, f"{root}/audit", schema.PIPELINE_LOG).select(
         "run_id", "step", "status", "source", "details", "ts"
     )
 

@@ -6,6 +6,7 @@ import pytest
 
 from blotter.operators.audit import run_audit
 from blotter.operators.scaling import scaling_report
+from blotter.plans.runs import append_new_audit_rows, read_stage_audit
 
 
 def test_scaling_golden_values_and_missing_base(spark):
@@ -54,3 +55,15 @@ def test_run_audit_cuts_by_status_then_redacts(spark):
     assert len(got[(1, "storage")]) == 300 and len(got[(1, "run")]) == 800
     assert got[(2, "reports")] == "wrote <project>/out and <path>"
     assert got[(2, "audit")] == "<path>"
+
+
+def test_audit_rows_of_many_runs_share_files_and_join_earlier_folders_per_run(spark, scratch):
+    # Made-up log lines for the test.
+    log = spark.range(500).selectExpr("id AS run_id", "'storage' AS step", "'success' AS status", "'lake' AS source", "'' AS details", "'t' AS ts")
+    table = f"{scratch}/audit"
+    log.where("run_id < 3").write.partitionBy("run_id").parquet(table)
+    append_new_audit_rows(spark, log, table)
+    append_new_audit_rows(spark, log, table)
+    found = read_stage_audit(spark, table, log.schema)
+    assert sorted(found.collect()) == sorted(log.collect())
+    assert found.select("_metadata.file_path").distinct().count() < 50
