@@ -22,7 +22,9 @@ from blotter.streaming.feeds import file_stream
 
 
 def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return file_stream(spark, tables_dir, schema.TABLES[name], f"{name}.parquet")
+    """A table as a stream, be it one file or a folder of files."""
+    # A plain path would have to be a folder; a pattern matches either.
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/{{{name}.parquet}}", schema.TABLES[name])
 
 
 def stream_clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from blotter.operators.audit import run_audit
 from blotter.operators.cleaning import clean_incidents, parse_incidents
 from blotter.operators.merge import MERGED_COLUMNS, merge_updates
 from blotter.operators.quality import quality_by_period
+from blotter.plans import streams
 from blotter.plans.inputs import store_clean
 from blotter.sources import read_stored_incidents, read_table
 from blotter.streaming import audit, counts, incidents
@@ -113,3 +114,11 @@ def test_a_hot_id_is_reduced_before_the_shuffle(spark):
     assert reduced.where("id = -1").count() <= 2 * 4 * 2
     assert reduced.distinct().exceptAll(rows.distinct()).isEmpty() and rows.distinct().exceptAll(reduced.distinct()).isEmpty()
     assert without_near_repeats(rows.limit(0)).count() == 0
+
+
+def test_the_audit_stream_reads_a_table_of_several_files(spark, scratch):
+    # Made-up log lines for the test.
+    rows = [(run, "storage", "success", "lake", f"rows of {run}", "2025-01-01") for run in range(6)]
+    cols = ["run_id", "step", "status", "source", "details", "ts"]
+    spark.createDataFrame(rows, cols).repartition(3).write.parquet(f"{scratch}/pipeline_log.parquet")
+    assert _rows(streams.stream_audit_log(spark, scratch), cols) == rows
