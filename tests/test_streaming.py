@@ -12,7 +12,7 @@ from blotter.operators.audit import run_audit
 from blotter.operators.cleaning import clean_incidents, parse_incidents
 from blotter.operators.merge import MERGED_COLUMNS, merge_updates
 from blotter.operators.quality import quality_by_period
-from blotter.plans import streams
+from blotter.plans import reports, streams
 from blotter.plans.inputs import store_clean
 from blotter.sources import read_stored_incidents, read_table
 from blotter.streaming import audit, counts, incidents
@@ -122,3 +122,11 @@ def test_the_audit_stream_reads_a_table_of_several_files(spark, scratch):
     cols = ["run_id", "step", "status", "source", "details", "ts"]
     spark.createDataFrame(rows, cols).repartition(3).write.parquet(f"{scratch}/pipeline_log.parquet")
     assert _rows(streams.stream_audit_log(spark, scratch), cols) == rows
+
+
+def test_the_quality_stream_reads_a_table_of_several_files(spark, scratch):
+    # Made-up incidents for the test.
+    rows = [(i % 7, f"202{i % 3}-01-02T03:04:05.000", "true" if i % 2 else "false") for i in range(20)]
+    spark.createDataFrame(rows, "id long, date string, arrest string").repartition(3).write.parquet(f"{scratch}/incidents.parquet")
+    found, want = streams.stream_quality_by_year(spark, scratch), reports.quality_by_year(spark, scratch)
+    assert _rows(found, found.columns) == _rows(want, found.columns) and found.count() == 3
