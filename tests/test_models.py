@@ -110,3 +110,15 @@ def test_model_report_invariants(spark, tiny):
     for r in rows.values():
         if r["test_auc"] is not None:
             assert abs(r["auc_gap_vs_best"] - (best - r["test_auc"])) < 1e-12
+
+
+def test_boosted_trees_get_equal_rows_once_with_their_number(spark):
+    # Made-up incidents for the test: 20 different ones, each many times.
+    rows = [(str(i), "AB"[i % 2], "001", f"011{i % 4}", i % 20, float(i % 20 < 8 or i % 4 == 1)) for i in range(2000)]
+    train = _clean_rows(spark, rows)
+    features = feature_pipeline().fit(train)
+    with training.counted(features, train) as equal:
+        assert equal.count() == 20 and equal.agg(F.sum("weight")).first()[0] == 2000
+    score = lambda model: {r["id"]: round(r["probability"], 9) for r in training.score(model, train).collect()}
+    single = PipelineModel([*features.stages, training.gbt(rounds=3).fit(features.transform(train))])
+    assert score(training.fit(train, "gbt", rounds=3)) == score(single)
