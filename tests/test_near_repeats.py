@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from blotter.operators.near_repeats import near_repeats
+from blotter.operators.near_repeats import _Grid, near_repeats
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 COLUMNS = "id string, date_ts timestamp, primary_type string, latitude double, longitude double"
@@ -64,3 +64,17 @@ def test_a_hot_block_costs_no_pairs_and_is_dealt_out_by_time(spark):
     found = near_repeats(block).agg(F.sum("near_repeats"), F.max("near_repeats")).first()
     reach = 14 * 86_400 // 120
     assert tuple(found) == (reach * (reach - 1) // 2 + (n - reach) * reach, reach)
+
+
+def test_incidents_are_shuffled_once_with_few_copies(spark, capsys):
+    from pyspark.sql import functions as F
+
+    city = spark.range(20_000).select(
+        F.col("id").cast("string").alias("id"), F.timestamp_seconds(F.lit(1_735_689_600) + F.col("id") * 600).alias("date_ts"),
+        F.lit("A").alias("primary_type"), (F.rand(1) * 0.3 + 41.6).alias("latitude"), (F.rand(2) * 0.3 - 87.8).alias("longitude"),
+    )
+    near_repeats(city).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    grid = _Grid(200)
+    tiles = city.select(F.explode(grid.around(F.col("latitude"), F.col("longitude"))))
+    assert 20_000 < tiles.count() < 1.6 * 20_000
