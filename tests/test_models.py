@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -122,3 +123,21 @@ def test_boosted_trees_get_equal_rows_once_with_their_number(spark):
     score = lambda model: {r["id"]: round(r["probability"], 9) for r in training.score(model, train).collect()}
     single = PipelineModel([*features.stages, training.gbt(rounds=3).fit(features.transform(train))])
     assert score(training.fit(train, "gbt", rounds=3)) == score(single)
+
+
+def test_grid_search_fits_encoders_once_per_fold_and_scores_as_single_fits(spark, monkeypatch):
+    # Made-up incidents for the test: arrests follow the hour, with exceptions.
+    rows = [(str(i), "AB"[i % 2], "001", f"011{i % 3}", i % 24, float((i % 24 < 9) != (i % 7 == 0))) for i in range(600)]
+    train = _clean_rows(spark, rows)
+    fits, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
+    found, _ = training.cross_validate(spark, train, "logistic_regression")
+    assert len(fits) == 3  # two folds and the last fit on all rows
+    expected = []
+    for fold in (0, 1):
+        folds = training.with_folds(train, 2)
+        model = feature_pipeline(training.logistic(reg=0.1)).fit(folds.where(F.col("fold") != fold))
+        scored = training.score(model, folds.where(F.col("fold") == fold), keep=("fold", F.col("arrest_label").alias("label")))
+        expected.append(metrics.roc_auc(scored, ["fold"]).first()["auc"])
+    auc = {(r["value_1"], r["value_2"]): r["avg_cv_auc"] for r in found.collect()}[0.1, 0.0]
+    assert abs(auc - sum(expected) / 2) < 1e-9
