@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -141,3 +142,18 @@ def test_grid_search_fits_encoders_once_per_fold_and_scores_as_single_fits(spark
         expected.append(metrics.roc_auc(scored, ["fold"]).first()["auc"])
     auc = {(r["value_1"], r["value_2"]): r["avg_cv_auc"] for r in found.collect()}[0.1, 0.0]
     assert abs(auc - sum(expected) / 2) < 1e-9
+
+
+def test_forest_draws_a_long_table_in_lots_that_hold_every_row(spark, monkeypatch):
+    # Made-up incidents for the test: 24 different ones, each many times.
+    rows = [(str(i), "AB"[i % 2], "001", f"011{i % 3}", i % 24, float(i % 24 < 9)) for i in range(2400)]
+    train = _clean_rows(spark, rows)
+    score = lambda model: {r["id"]: r["probability"] for r in training.score(model, train).collect()}
+    single = score(training.fit(train, "random_forest"))
+    seen, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, df: seen.append(df) or fit(self, df))
+    monkeypatch.setattr(training, "DRAWS", 480)
+    in_lots = score(training.fit(train, "random_forest"))
+    sizes = [r["weight"] for r in seen[0].select("weight").collect()]
+    assert len(sizes) == 480 and sum(sizes) == 2400 and max(sizes) == 5
+    assert all(abs(p - single[i]) < 0.15 for i, p in in_lots.items())
