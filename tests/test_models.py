@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -157,3 +158,20 @@ def test_forest_draws_a_long_table_in_lots_that_hold_every_row(spark, monkeypatc
     sizes = [r["weight"] for r in seen[0].select("weight").collect()]
     assert len(sizes) == 480 and sum(sizes) == 2400 and max(sizes) == 5
     assert all(abs(p - single[i]) < 0.15 for i, p in in_lots.items())
+
+
+def test_model_report_fits_the_families_side_by_side(spark, monkeypatch):
+    from blotter.plans.modeling import build_model_report
+
+    # Made-up incidents for the test: arrests follow the hour, with exceptions.
+    rows = [(str(i), "AB"[i % 2], "001", f"011{i % 3}", i % 24, float((i % 5 < 2) != (i % 7 == 0))) for i in range(600)]
+    started, fit = threading.Barrier(3, timeout=60), training.fit
+
+    def fit_with_the_others(train, name):
+        started.wait()
+        return fit(train, name)
+
+    monkeypatch.setattr(training, "fit", fit_with_the_others)
+    report, winner = build_model_report(spark, _clean_rows(spark, rows), tune=False, sample_fraction=1.0)
+    found = {r["model_name"]: r["model_status"] for r in report.collect()}
+    assert len(found) == 4 and set(found.values()) == {"trained"} and winner in found
